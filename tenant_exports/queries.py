@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenant_exports.plans import alarms, notifications, payroll, quality, recruitment, requests
+from tenant_exports.plans import alarms, jobs, notifications, payroll, quality, recruitment, requests
+from tenant_exports.session import work_dir
 from tenant_exports.sources import invocations
 from tenant_exports.sources.invocations import read_invocations
 from tenant_exports.sources.tables import RECRUITMENT_TABLES, Tables
@@ -226,3 +227,24 @@ def alarm_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def alarm_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alarms.alarm_episodes(alarms.error_alarm_windows(_log(spark, tables_dir)))
+
+
+# --- publishing jobs ------------------------------------------------------------------
+
+def export_root(spark: SparkSession) -> str:
+    """Where the jobs below publish exports: ``<work folder>/exports``."""
+    return f"{work_dir(spark)}/exports"
+
+
+def run_log_path(spark: SparkSession) -> str:
+    """The run log table the export jobs append status rows to."""
+    return f"{work_dir(spark)}/run_log"
+
+
+def publish_all_tenant_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.publish_all_tenant_exports(spark, _tables(spark, tables_dir), export_root(spark))
+
+
+def tenant_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.tenant_export_job(spark, _log(spark, tables_dir), _tables(spark, tables_dir),
+                                  export_root(spark), run_log_path(spark))

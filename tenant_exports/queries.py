@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenant_exports.plans import alarms, jobs, notifications, payroll, quality, recruitment, requests
 from tenant_exports.session import work_dir
+from tenant_exports.streaming import jobs as streams
 from tenant_exports.sources import invocations
 from tenant_exports.sources.invocations import read_invocations
 from tenant_exports.sources.tables import RECRUITMENT_TABLES, Tables
@@ -248,3 +249,48 @@ def publish_all_tenant_exports(spark: SparkSession, tables_dir: str) -> DataFram
 def tenant_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.tenant_export_job(spark, _log(spark, tables_dir), _tables(spark, tables_dir),
                                   export_root(spark), run_log_path(spark))
+
+
+# --- streaming jobs over the invocation log ---------------------------------------------
+# Each reads ``<tables_dir>/function_invocations.parquet`` as a file stream, consumes
+# what is available and returns its final table.  Stream state lives under the work
+# folder, keyed by the source, so a repeated call resumes instead of recounting.
+
+LOG_FILE = "function_invocations.parquet"
+
+
+def invocation_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.InvocationLogIngest(spark, tables_dir, LOG_FILE).run()
+
+
+def error_alarm_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.ErrorAlarmWindows(spark, tables_dir, LOG_FILE).run()
+
+
+def alarm_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.AlarmTransitions(spark, tables_dir, LOG_FILE).run()
+
+
+def file_arrival_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.FileArrivalNotifications(spark, tables_dir, LOG_FILE).run()
+
+
+def notification_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.NotificationOutbox(spark, tables_dir, LOG_FILE).run()
+
+
+def object_key_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.ObjectKeyRegistry(spark, tables_dir, LOG_FILE).run()
+
+
+def tenant_export_health_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.TenantExportHealthHourly(spark, tables_dir, LOG_FILE).run()
+
+
+def tenant_export_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.TenantExportFreshness(spark, tables_dir, LOG_FILE).run()
+
+
+def export_refresh_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    job = streams.ExportRefreshStream(spark, tables_dir, _tables(spark, tables_dir), export_root(spark), LOG_FILE)
+    return job.run()

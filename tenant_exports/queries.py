@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenant_exports.plans import alarms, jobs, notifications, payroll, quality, recruitment, requests
+from tenant_exports.plans import alarms, changes, jobs, notifications, payroll, quality, recruitment, requests
 from tenant_exports.session import work_dir
 from tenant_exports.streaming import jobs as streams
 from tenant_exports.sources import invocations
@@ -246,6 +246,14 @@ def publish_all_tenant_exports(spark: SparkSession, tables_dir: str) -> DataFram
     return jobs.publish_all_tenant_exports(spark, _tables(spark, tables_dir), export_root(spark))
 
 
+def changed_tenant_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One change-detection cycle against the fingerprints of the last publish from ``tables_dir``."""
+    import hashlib
+    digest = hashlib.sha1(tables_dir.encode("utf-8")).hexdigest()[:16]
+    return changes.changed_tenant_exports(spark, _tables(spark, tables_dir), export_root(spark),
+                                          f"{work_dir(spark)}/fingerprints/{digest}")
+
+
 def tenant_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.tenant_export_job(spark, _log(spark, tables_dir), _tables(spark, tables_dir),
                                   export_root(spark), run_log_path(spark))

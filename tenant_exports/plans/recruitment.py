@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenant_exports.functions.text import strip_blanks
-from tenant_exports.operators.csv import csv_line
-from tenant_exports.operators.layout import PAYROLL_HEADERS
-from tenant_exports.plans.payroll import (PAYROLL_FIELDS, employer_ref, owner_id_positions,
-                                          payroll_export, user_divisions)
+from tenant_exports.operators.csv import layout_csv_line
+from tenant_exports.operators.layout import PAYROLL_LAYOUT
+from tenant_exports.plans.payroll import (PAYROLL_FIELDS, employer_ref, owner_id_positions, payroll_rows,
+                                          user_divisions)
 from tenant_exports.operators.joins import broadcast_if_small
 
 
@@ -198,5 +198,5 @@ def employer_candidate_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def payroll_csv_lines(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each payroll export row rendered as its CSV line. Columns: tenant, line."""
-    export = payroll_export(tables)
-    return export.select("tenant", csv_line(export, PAYROLL_HEADERS).alias("line"))
+    rows = payroll_rows(tables)
+    return rows.select("tenant", layout_csv_line(rows, PAYROLL_LAYOUT).alias("line"))

@@ -4,6 +4,7 @@ Tenants, names and payloads below are made up for the tests.
 """
 
 import csv
+from collections import Counter
 import datetime as dt
 import io
 import uuid
@@ -32,11 +33,17 @@ def test_csv_lines_quote_only_what_needs_it(spark):
 
 
 def test_payroll_csv_lines_parse_back(spark):
+    """Parsing each line gives back the export's 141 values ('' for NULL), as a multiset of rows."""
     tables = Tables(spark, data_root("odd"))
-    lines = recruitment.payroll_csv_lines(tables).limit(2000).collect()
+    lines = recruitment.payroll_csv_lines(tables).collect()
+    export = payroll.payroll_export(tables)
+    want = Counter((r[0], *["" if v is None else str(v) for v in r[1:]]) for r in export.collect())
+    got = Counter()
     for row in lines:
         values = next(csv.reader(io.StringIO(row.line, newline="")))
         assert len(values) == len(PAYROLL_HEADERS)
+        got[(row.tenant, *values)] += 1
+    assert got == want
 
 
 def test_csv_sink_round_trip(spark, tmp_path):

@@ -6,13 +6,15 @@ offer and offer detail row, times every combination of repeated payroll
 attribute values; candidates without applications are left out.  Nothing is
 de-duplicated, so identical rows are expected.
 
-Plan shape (one shuffle per distinct join key, lookups broadcast when their
-size is proven small):
+Plan shape (one shuffle per distinct join key):
 
 1. candidates are enriched first, while there is one row per candidate:
-   location (shuffle on location id), country and division (broadcast),
-   owner lists and attribute lists (both grouped on candidate id, so the two
-   joins share one partitioning);
+   location, country and division lookups, then owner lists and attribute
+   lists (both grouped on candidate id, so the two joins share one
+   partitioning).  No broadcast is forced: Spark broadcasts a lookup only when
+   its measured size is under ``spark.sql.autoBroadcastJoinThreshold`` (from
+   file sizes when planning, from shuffle sizes at run time with adaptive
+   execution) and joins by shuffle beyond it;
 2. applications are extended by offers and offer details;
 3. the application chain is joined to the enriched candidates on candidate
    id, attribute lists are exploded, and the layout is projected last, so
@@ -29,7 +31,6 @@ from pyspark.sql import functions as F
 from tenant_exports.functions.codes import GENDER_LABELS, MARITAL_STATUS_LABELS, decode
 from tenant_exports.functions.text import first_chars, initials
 from tenant_exports.operators.aggregates import ordered_list
-from tenant_exports.operators.joins import broadcast_if_small
 from tenant_exports.operators.layout import PAYROLL_LAYOUT, project_layout
 from tenant_exports.operators.widen import attribute_lists, explode_lists
 
@@ -74,9 +75,9 @@ def candidate_owner_lists(candidate_extension: DataFrame, user_account: DataFram
     Columns: tenant, candidate_id, owner_names, consultant_code, owners.
     """
     owners = owner_id_positions(candidate_extension).where(F.col("owner_id").isNotNull())
-    users = broadcast_if_small(user_account.select(
+    users = user_account.select(
         "tenant", F.col("id").alias("owner_id"), F.col("name").alias("owner_name"),
-        initials(F.col("first_name"), F.col("last_name")).alias("owner_initials")))
+        initials(F.col("first_name"), F.col("last_name")).alias("owner_initials"))
     return (owners.join(users, ["tenant", "owner_id"], "inner")
             .groupBy("tenant", "candidate_id")
             .agg(ordered_list("owner_name", ",", "pos").alias("owner_names"),
@@ -91,9 +92,8 @@ def user_divisions(user_primary_brand: DataFrame, team_group: DataFrame) -> Data
     links repeat the name; NULL names are skipped and ``division`` is NULL
     when none remain.  Columns: tenant, user_id, division, branches.
     """
-    branches = broadcast_if_small(
-        team_group.where(F.col("group_type") == F.lit(BRANCH_GROUP_TYPE))
-        .select("tenant", F.col("id").alias("primary_brand_id"), F.col("name").alias("branch_name")))
+    branches = (team_group.where(F.col("group_type") == F.lit(BRANCH_GROUP_TYPE))
+                .select("tenant", F.col("id").alias("primary_brand_id"), F.col("name").alias("branch_name")))
     links = user_primary_brand.select("tenant", "user_id", "primary_brand_id")
     return (links.join(branches, ["tenant", "primary_brand_id"], "left")
             .groupBy("tenant", "user_id")
@@ -138,9 +138,8 @@ def candidate_location_country(candidate: DataFrame, common_location: DataFrame,
 def _with_location(candidates: DataFrame, common_location: DataFrame, country: DataFrame) -> DataFrame:
     locations = common_location.select("tenant", F.col("id").alias("current_location_id"),
                                        *LOCATION_COLUMNS)
-    countries = broadcast_if_small(
-        country.where(F.col("code") != F.lit(""))
-        .select(F.col("code").alias("country_code"), F.col("system_name").alias("country_name")))
+    countries = (country.where(F.col("code") != F.lit(""))
+                 .select(F.col("code").alias("country_code"), F.col("system_name").alias("country_name")))
     return (candidates.join(locations, ["tenant", "current_location_id"], "left")
             .join(countries, ["country_code"], "left"))
 
@@ -186,9 +185,8 @@ def enriched_candidates(tables: Mapping[str, DataFrame]) -> DataFrame:
         "phone2", "email", "user_account_id", "current_location_id")
     located = _with_location(candidates, tables["common_location"], tables["country"])
 
-    divisions = broadcast_if_small(
-        user_divisions(tables["user_primary_brand"], tables["team_group"])
-        .select("tenant", F.col("user_id").alias("user_account_id"), "division"))
+    divisions = (user_divisions(tables["user_primary_brand"], tables["team_group"])
+                 .select("tenant", F.col("user_id").alias("user_account_id"), "division"))
     with_division = located.join(divisions, ["tenant", "user_account_id"], "left")
 
     owners = candidate_owner_lists(tables["candidate_extension"], tables["user_account"]) \

@@ -17,7 +17,6 @@ from tenant_exports.operators.csv import layout_csv_line
 from tenant_exports.operators.layout import PAYROLL_LAYOUT
 from tenant_exports.plans.payroll import (PAYROLL_FIELDS, employer_ref, owner_id_positions, payroll_rows,
                                           user_divisions)
-from tenant_exports.operators.joins import broadcast_if_small
 
 
 def candidate_applications(candidate: DataFrame, position_candidate: DataFrame) -> DataFrame:
@@ -184,9 +183,8 @@ def employer_candidate_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     Uses the per-candidate row counts and the candidate's user division, so
     the payroll rows themselves are never built.
     """
-    divisions = broadcast_if_small(
-        user_divisions(tables["user_primary_brand"], tables["team_group"])
-        .select("tenant", F.col("user_id").alias("user_account_id"), "division"))
+    divisions = (user_divisions(tables["user_primary_brand"], tables["team_group"])
+                 .select("tenant", F.col("user_id").alias("user_account_id"), "division"))
     refs = (tables["candidate"].select("tenant", F.col("id").alias("candidate_id"), "user_account_id")
             .join(divisions, ["tenant", "user_account_id"], "left")
             .select("tenant", "candidate_id", employer_ref(F.col("division")).alias("employer_ref")))

@@ -150,8 +150,10 @@ def candidate_payroll_attributes(candidate: DataFrame, attributes: DataFrame) ->
     One row per candidate and combination of one value per field; a field
     without rows contributes one NULL, so rows = product of max(1, values).
     """
-    lists = attribute_lists(attributes, PAYROLL_FIELDS).withColumnRenamed("entity_id", "candidate_id")
     cands = candidate.select("tenant", F.col("id").alias("candidate_id"))
+    lists = attribute_lists(attributes, PAYROLL_FIELDS,
+                            entities=cands.withColumnRenamed("candidate_id", "entity_id")) \
+        .withColumnRenamed("entity_id", "candidate_id")
     widened = explode_lists(cands.join(lists, ["tenant", "candidate_id"], "left"),
                             list(PAYROLL_FIELDS.values()))
     return widened.select("tenant", "candidate_id", *PAYROLL_FIELDS.values())
@@ -191,7 +193,8 @@ def enriched_candidates(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     owners = candidate_owner_lists(tables["candidate_extension"], tables["user_account"]) \
         .select("tenant", "candidate_id", "owner_names", "consultant_code")
-    lists = attribute_lists(tables["configurable_form_core_field_value"], PAYROLL_FIELDS) \
+    lists = attribute_lists(tables["configurable_form_core_field_value"], PAYROLL_FIELDS,
+                            entities=tables["candidate"].select("tenant", F.col("id").alias("entity_id"))) \
         .withColumnRenamed("entity_id", "candidate_id")
     return (with_division
             .join(owners, ["tenant", "candidate_id"], "left")

@@ -168,9 +168,15 @@ def malformed_payload_quarantine(log: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-def usable_payloads(log: DataFrame) -> DataFrame:
-    """The de-duplicated invocations that pass payload validation, unchanged."""
-    bad = malformed_payload_quarantine(log).select("invocation_id")
+def quarantine_payloads(log: DataFrame, quarantine_path: str) -> DataFrame:
+    """Write the unusable invocations to the quarantine table; return the others unchanged.
+
+    Validation runs once: the flagged invocations are written (replacing the
+    table at ``quarantine_path``) and the usable ones are those of the log
+    whose id is not in the written table.
+    """
+    malformed_payload_quarantine(log).write.mode("overwrite").parquet(quarantine_path)
+    bad = log.sparkSession.read.parquet(quarantine_path).select("invocation_id")
     return dedupe_invocations(log).join(bad, ["invocation_id"], "left_anti")
 
 
@@ -178,5 +184,5 @@ __all__ = [
     "CSV_EXPORT", "ERROR_ALARM", "FILE_NOTIFY", "parse_export_requests", "request_liveness",
     "request_outcome_daily", "request_retry_chains", "export_run_status", "tenant_export_freshness",
     "tenant_export_health_hourly", "top_failing_tenants_weekly", "error_message_counts",
-    "start_delay_quantiles", "malformed_payload_quarantine", "usable_payloads",
+    "start_delay_quantiles", "malformed_payload_quarantine", "quarantine_payloads",
 ]

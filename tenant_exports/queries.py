@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenant_exports.plans import alarms, changes, jobs, notifications, payroll, quality, recruitment, requests
 from tenant_exports.session import work_dir
+from tenant_exports.streaming import arrivals
 from tenant_exports.streaming import jobs as streams
 from tenant_exports.sources import invocations
 from tenant_exports.sources.invocations import read_invocations
@@ -207,7 +208,11 @@ def start_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def malformed_payload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return requests.malformed_payload_quarantine(_log(spark, tables_dir))
+    """Quarantine unusable payloads into ``<work>/quarantine/<source>``; return the quarantine table."""
+    import hashlib
+    path = f"{work_dir(spark)}/quarantine/{hashlib.sha1(tables_dir.encode('utf-8')).hexdigest()[:16]}"
+    requests.quarantine_payloads(_log(spark, tables_dir), path)
+    return spark.read.parquet(path)
 
 
 def parse_object_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -302,3 +307,9 @@ def tenant_export_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_refresh_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = streams.ExportRefreshStream(spark, tables_dir, _tables(spark, tables_dir), export_root(spark), LOG_FILE)
     return job.run()
+
+
+def published_file_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every tenant's export, then announce each new export file from the export folder."""
+    jobs.publish_all_tenant_exports(spark, _tables(spark, tables_dir), export_root(spark))
+    return arrivals.stream_file_arrivals(spark, export_root(spark), f"{work_dir(spark)}/streams/file_arrivals")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,15 +35,20 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, staging tables and stream state.
 
     It is the cluster's ``spark.checkpoint.dir`` (or the directory set with
-    ``SparkContext.setCheckpointDir``).  Jobs never fall back to a machine-local
-    folder: on a cluster every executor must see the same path.
+    ``SparkContext.setCheckpointDir``).  On a cluster an unset folder is an
+    error: every executor must see the same path, so no machine-local folder
+    is used.  Only a local-mode session without one gets a fresh folder of
+    its own, registered as its checkpoint directory.
     """
     sc = spark.sparkContext
     path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; point it at a folder every "
-            "executor can reach (for example an object-store prefix)")
+        if not sc.master.startswith("local"):
+            raise ValueError(
+                "spark.checkpoint.dir is not set; point it at a folder every "
+                "executor can reach (for example an object-store prefix)")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tenant-exports-"))
+        path = sc.getCheckpointDir()
     return path.rstrip("/")
 
 

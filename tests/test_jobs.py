@@ -159,3 +159,17 @@ def test_run_tenant_script_sees_only_its_tenant(spark):
     got = run_tenant_script(spark, tables, tenant, 'SELECT count(*) AS "Candidates" FROM candidate').first()
     want = tables["candidate"].where(F.col("tenant") == tenant).count()
     assert got["Candidates"] == want
+
+
+def test_file_arrivals_announce_each_new_part_file_once(spark, tmp_path):
+    from tenant_exports.streaming.arrivals import stream_file_arrivals
+    tables = Tables(spark, data_root("sf0.001"))
+    root, state = tmp_path / "exports", str(tmp_path / "arrivals")
+    jobs.publish_all_tenant_exports(spark, tables, str(root))
+    parts = sorted(str(p.relative_to(root)) for p in root.glob("*/candidate.csv/part-*.csv"))
+    first = stream_file_arrivals(spark, str(root), state)
+    assert sorted(r.object_key for r in first.collect()) == parts
+    again = stream_file_arrivals(spark, str(root), state)
+    assert again.count() == len(parts)
+    row = first.first()
+    assert row.text == f":white_check_mark: Object key {row.object_key} has been uploaded to bucket exports successfully !"

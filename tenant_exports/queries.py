@@ -8,6 +8,8 @@ that publish files or maintain tables write under the session's work folder
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tenant_exports.plans import alarms, changes, jobs, notifications, payroll, quality, recruitment, requests
@@ -23,6 +25,11 @@ def _tables(spark: SparkSession, tables_dir: str) -> Tables:
     return Tables(spark, tables_dir)
 
 
+def _source_key(tables_dir: str) -> str:
+    """A short stable name for a tables folder, to keep state of different sources apart."""
+    return hashlib.sha1(tables_dir.encode("utf-8")).hexdigest()[:16]
+
+
 # --- payroll export and its parts -------------------------------------------------
 
 def payroll_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,8 +216,7 @@ def start_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def malformed_payload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine unusable payloads into ``<work>/quarantine/<source>``; return the quarantine table."""
-    import hashlib
-    path = f"{work_dir(spark)}/quarantine/{hashlib.sha1(tables_dir.encode('utf-8')).hexdigest()[:16]}"
+    path = f"{work_dir(spark)}/quarantine/{_source_key(tables_dir)}"
     requests.quarantine_payloads(_log(spark, tables_dir), path)
     return spark.read.parquet(path)
 
@@ -253,10 +259,8 @@ def publish_all_tenant_exports(spark: SparkSession, tables_dir: str) -> DataFram
 
 def changed_tenant_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One change-detection cycle against the fingerprints of the last publish from ``tables_dir``."""
-    import hashlib
-    digest = hashlib.sha1(tables_dir.encode("utf-8")).hexdigest()[:16]
     return changes.changed_tenant_exports(spark, _tables(spark, tables_dir), export_root(spark),
-                                          f"{work_dir(spark)}/fingerprints/{digest}")
+                                          f"{work_dir(spark)}/fingerprints/{_source_key(tables_dir)}")
 
 
 def tenant_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,8 +39,12 @@ def liveness_state(age_seconds, attempt) -> F.Column:
             .otherwise(F.lit("live")))
 
 
-def _requests(log: DataFrame) -> DataFrame:
-    """De-duplicated export invocations with parsed payload, age and state."""
+def export_requests(log: DataFrame) -> DataFrame:
+    """De-duplicated export invocations with parsed payload, age and liveness state.
+
+    Columns: the log's columns, valid_json, tenant, csv_file_name, dest,
+    age_seconds and state.
+    """
     req = export_request(F.col("payload"))
     age = seconds_between(F.col("enqueued_at"), F.col("started_at"))
     return invocations_of(log, CSV_EXPORT).select(
@@ -50,19 +54,19 @@ def _requests(log: DataFrame) -> DataFrame:
 
 def request_liveness(log: DataFrame) -> DataFrame:
     """Each export request labelled live, expired or exhausted."""
-    return _requests(log).select("invocation_id", "request_id", "attempt", "age_seconds", "state")
+    return export_requests(log).select("invocation_id", "request_id", "attempt", "age_seconds", "state")
 
 
 def request_outcome_daily(log: DataFrame) -> DataFrame:
     """Export requests per tenant, UTC day of queueing and state, with errors."""
-    return (_requests(log)
+    return (export_requests(log)
             .groupBy("tenant", utc_date(F.col("enqueued_at")).alias("day"), "state")
             .agg(F.count(F.lit(1)).alias("invocations"), F.count("error").alias("errors")))
 
 
 def request_retry_chains(log: DataFrame) -> DataFrame:
     """Each request across its retries: attempts, timing, success and final error."""
-    r = _requests(log)
+    r = export_requests(log)
     return (r.groupBy("request_id").agg(
         F.min_by("tenant", F.struct("attempt", "invocation_id")).alias("tenant"),
         F.count(F.lit(1)).alias("attempts"),
@@ -82,7 +86,7 @@ def status_body(status_code, dest, error) -> F.Column:
 
 def export_run_status(log: DataFrame) -> DataFrame:
     """Status the export function reported per invocation: 200 success, 500 failure."""
-    r = _requests(log)
+    r = export_requests(log)
     code = F.when(F.col("error").isNull(), F.lit(200)).otherwise(F.lit(500))
     return r.select("invocation_id", "request_id", "tenant", code.alias("status_code"), "error",
                     status_body(code, F.col("dest"), F.col("error")).alias("body"))
@@ -90,7 +94,7 @@ def export_run_status(log: DataFrame) -> DataFrame:
 
 def tenant_export_freshness(log: DataFrame) -> DataFrame:
     """Per requested tenant: last success, successes, failures and failures since the last success."""
-    r = _requests(log).where(F.col("tenant").isNotNull()).select("tenant", "started_at", "error")
+    r = export_requests(log).where(F.col("tenant").isNotNull()).select("tenant", "started_at", "error")
     ok = F.col("error").isNull()
     last = r.groupBy("tenant").agg(F.max(F.when(ok, F.col("started_at"))).alias("last_success_at"))
     since = (r.join(broadcast_if_small(last), ["tenant"])
@@ -106,7 +110,7 @@ def tenant_export_freshness(log: DataFrame) -> DataFrame:
 
 def tenant_export_health_hourly(log: DataFrame) -> DataFrame:
     """Export invocations and failures per tenant and UTC hour."""
-    return (_requests(log)
+    return (export_requests(log)
             .groupBy("tenant", hour_start(F.col("started_at")).alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("invocations"), F.count("error").alias("errors"))
             .withColumn("failure_rate", F.col("errors") / F.col("invocations")))
@@ -118,7 +122,7 @@ def top_failing_tenants_weekly(log: DataFrame, top: int = 5) -> DataFrame:
     Ranking runs on the per-week, per-tenant aggregate, so each window
     partition holds at most one row per tenant.
     """
-    weekly = (_requests(log).where(F.col("tenant").isNotNull())
+    weekly = (export_requests(log).where(F.col("tenant").isNotNull())
               .groupBy(utc_week_start(F.col("started_at")).alias("week_start"), "tenant")
               .agg(F.count("error").alias("failures"), F.count(F.lit(1)).alias("invocations"))
               .where(F.col("failures") >= 1))

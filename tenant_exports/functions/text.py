@@ -53,3 +53,15 @@ def form_url_decode(text: Column) -> Column:
 def first_line(text: Column) -> Column:
     """Text up to its first line feed, or the whole text when it has none."""
     return F.substring_index(text, "\n", 1)
+
+
+def fill_template(template: str, **values: Column) -> Column:
+    """Fill the ``{name}`` placeholders of ``template`` with columns; NULL if any value is NULL."""
+    parts = []
+    rest = template
+    while "{" in rest:
+        head, _, tail = rest.partition("{")
+        name, _, rest = tail.partition("}")
+        parts += [F.lit(head), values[name]]
+    parts.append(F.lit(rest))
+    return F.concat(*parts)

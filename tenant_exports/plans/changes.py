@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 
 from tenant_exports.operators.publish import is_safe_name, publish_each
 from tenant_exports.plans.jobs import SCHEDULED_FILE_NAME, _as_export, stage_payroll
-from tenant_exports.plans.notifications import FILE_ARRIVAL_TEMPLATE, _render
+from tenant_exports.functions.text import fill_template
+from tenant_exports.plans.notifications import FILE_ARRIVAL_TEMPLATE
 from tenant_exports.plans.payroll import PAYROLL_FIELDS
 from tenant_exports.streaming.tables import UpsertTable
 
@@ -71,7 +72,7 @@ def changed_tenant_exports(spark: SparkSession, tables: Mapping[str, DataFrame],
     publish_each(_as_export(staged), [(t, f"{root}/{t}/{file_name}") for t in changed])
     path = F.when(F.col("changed"), F.concat(F.col("tenant"), F.lit("/" + file_name)))
     out = compared.select("tenant", "row_count", "changed", path.alias("path"),
-                          _render(FILE_ARRIVAL_TEMPLATE, key=path, bucket=F.lit(bucket)).alias("text"))
+                          fill_template(FILE_ARRIVAL_TEMPLATE, key=path, bucket=F.lit(bucket)).alias("text"))
     batch = _next_batch(state)
     state.write(compared.where("changed").select("tenant", "row_count", "row_hash_sum",
                                                  path.alias("published_path")), batch)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenant_exports.functions.payloads import alarm_message, json_object, member, records
-from tenant_exports.functions.text import form_url_decode
+from tenant_exports.functions.text import fill_template, form_url_decode
 from tenant_exports.sources.invocations import ERROR_ALARM, FILE_NOTIFY, invocations_of
 
 # Chat message templates.  Placeholders: object key and bucket; alarm message.
@@ -18,18 +18,6 @@ FILE_ARRIVAL_TEMPLATE = ":white_check_mark: Object key {key} has been uploaded t
 ALARM_TEMPLATE = ":boom:ALERT:boom:\n export data got error: {message} \n Check cloudwatch for the log"
 
 
-def _render(template: str, **values) -> F.Column:
-    """Fill ``{name}`` placeholders of ``template`` with columns (NULL if any is NULL)."""
-    parts = []
-    rest = template
-    while "{" in rest:
-        head, _, tail = rest.partition("{")
-        name, _, rest = tail.partition("}")
-        parts += [F.lit(head), values[name]]
-    parts.append(F.lit(rest))
-    return F.concat(*parts)
-
-
 def object_records(log: DataFrame) -> DataFrame:
     """Records of object-created events with the invocation's start time."""
     events = invocations_of(log, FILE_NOTIFY).select(
@@ -58,7 +46,7 @@ def file_arrival_notifications(log: DataFrame) -> DataFrame:
     ev = parse_object_events(log)
     key = form_url_decode(F.col("raw_key"))
     return ev.select("invocation_id", "pos", "bucket", key.alias("object_key"),
-                     _render(FILE_ARRIVAL_TEMPLATE, key=key, bucket=F.col("bucket")).alias("text"))
+                     fill_template(FILE_ARRIVAL_TEMPLATE, key=key, bucket=F.col("bucket")).alias("text"))
 
 
 def parse_alarm_messages(log: DataFrame) -> DataFrame:
@@ -73,7 +61,7 @@ def parse_alarm_messages(log: DataFrame) -> DataFrame:
 def alarm_notifications(log: DataFrame) -> DataFrame:
     """The chat alert text of each alarm envelope."""
     return parse_alarm_messages(log).select(
-        "invocation_id", "message", _render(ALARM_TEMPLATE, message=F.col("message")).alias("text"))
+        "invocation_id", "message", fill_template(ALARM_TEMPLATE, message=F.col("message")).alias("text"))
 
 
 def outbox_body(text) -> F.Column:

@@ -12,7 +12,8 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenant_exports.plans import alarms, changes, jobs, notifications, payroll, quality, recruitment, requests
+from tenant_exports.plans import (alarms, changes, jobs, notifications, payroll, quality, recruitment, requests,
+                                  status)
 from tenant_exports.session import work_dir
 from tenant_exports.streaming import arrivals
 from tenant_exports.streaming import jobs as streams
@@ -202,6 +203,10 @@ def export_run_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.export_run_status(_log(spark, tables_dir))
 
 
+def function_run_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return status.function_run_status(_log(spark, tables_dir))
+
+
 def top_failing_tenants_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.top_failing_tenants_weekly(_log(spark, tables_dir))
 

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tenant_exports.plans.notifications import FILE_ARRIVAL_TEMPLATE, _render
+from tenant_exports.functions.text import fill_template
+from tenant_exports.plans.notifications import FILE_ARRIVAL_TEMPLATE
 from tenant_exports.streaming.source import run_available
 from tenant_exports.streaming.tables import BatchTable
 
@@ -36,7 +37,7 @@ def file_arrivals(files: DataFrame, root: str, bucket: str) -> DataFrame:
     key = F.when(F.instr(path, F.lit(prefix)) > 0, F.substring_index(path, prefix, -1))
     return files.select(F.lit(bucket).alias("bucket"), key.alias("object_key"), F.col("length").alias("size"),
                         F.col("modificationTime").alias("modified_at"),
-                        _render(FILE_ARRIVAL_TEMPLATE, key=key, bucket=F.lit(bucket)).alias("text"))
+                        fill_template(FILE_ARRIVAL_TEMPLATE, key=key, bucket=F.lit(bucket)).alias("text"))
 
 
 def stream_file_arrivals(spark: SparkSession, root: str, state: str, bucket: str = "exports",

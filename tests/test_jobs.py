@@ -173,3 +173,20 @@ def test_file_arrivals_announce_each_new_part_file_once(spark, tmp_path):
     assert again.count() == len(parts)
     row = first.first()
     assert row.text == f":white_check_mark: Object key {row.object_key} has been uploaded to bucket exports successfully !"
+
+
+def test_one_column_export_keeps_empty_rows(spark, tmp_path):
+    df = spark.createDataFrame([("a",), ("",), (None,), ("x,y",)], "v string").coalesce(1)
+    write_csv(df, str(tmp_path / "one"))
+    text = "".join(p.read_text() for p in sorted((tmp_path / "one").glob("part-*.csv")))
+    assert text == 'v\na\n""\n""\n"x,y"\n'
+    assert read_csv(spark, str(tmp_path / "one")).count() == 4
+
+
+def test_jdbc_connection_options_come_from_the_environment():
+    from tenant_exports.sources.jdbc import connection_options
+    # Made-up connection settings for the test.
+    env = {"DB_HOST": "db.internal", "DB_PORT": "6543", "DB_USER": "reader", "DB_PASSWORD": "not-a-real-secret"}
+    opts = connection_options("acme", env=env)
+    assert opts == {"url": "jdbc:postgresql://db.internal:6543/acme", "user": "reader", "password": "not-a-real-secret"}
+    assert connection_options("acme", env={}) == {"url": "jdbc:postgresql://localhost:5432/acme"}

@@ -190,3 +190,27 @@ def test_jdbc_connection_options_come_from_the_environment():
     opts = connection_options("acme", env=env)
     assert opts == {"url": "jdbc:postgresql://db.internal:6543/acme", "user": "reader", "password": "not-a-real-secret"}
     assert connection_options("acme", env={}) == {"url": "jdbc:postgresql://localhost:5432/acme"}
+
+
+def test_scripted_export_job(spark, tmp_path):
+    from tenant_exports.plans.scripts import scripted_export_job
+    tables = Tables(spark, data_root("sf0.001"))
+    by_size = [r.tenant for r in tables["candidate"].groupBy("tenant").count().orderBy(F.desc("count"), "tenant").collect()]
+    good, broken, bare = by_size[:3]
+    catalog = spark.createDataFrame([
+        (f"{good}/a.sql", "SELECT id, last_name FROM candidate"),
+        (f"{good}/b.sql", "SELECT 1 AS never_run"),
+        (f"{broken}/a.sql", "SELECT no_such_column FROM candidate"),
+        (f"{bare}-eu/a.sql", "SELECT 1 AS other_tenant"),
+    ], "key string, sql_text string")
+    rows = [_inv(i, f'{{"tenant": "{t}", "csv_file_name": "s.csv"}}') for i, t in enumerate([good, broken, bare], 1)]
+    log = spark.createDataFrame(rows, INVOCATION_SCHEMA)
+    root, run_log = tmp_path / "exports", tmp_path / "run_log"
+    out = {r.tenant: r for r in scripted_export_job(spark, log, catalog, tables, str(root), str(run_log)).collect()}
+    assert (out[good].outcome, out[good].status_code, out[good].script_key) == ("published", 200, f"{good}/a.sql")
+    assert out[broken].outcome == "rejected" and out[broken].status_code == 500 and out[broken].error
+    assert (out[bare].outcome, out[bare].status_code, out[bare].error) == ("rejected", 500, "no stored script for tenant")
+    back = read_csv(spark, str(root / good / "s.csv"))
+    assert back.columns == ["id", "last_name"]
+    assert back.count() == tables["candidate"].where(F.col("tenant") == good).count()
+    assert not (root / broken).exists() and not (root / bare).exists()

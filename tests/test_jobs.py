@@ -8,7 +8,6 @@ from collections import Counter
 import datetime as dt
 import io
 import uuid
-from pathlib import Path
 
 from pyspark.sql import functions as F
 

@@ -37,3 +37,23 @@ def test_attribute_widening_with_a_candidate_holding_many_values(spark):
     counts = {r.candidate_id: r["count"] for r in out.groupBy("candidate_id").count().collect()}
     assert counts == {1: 1000, 2: 1}
     assert out.where("candidate_id = 1").select("ni_number").distinct().count() == 500
+
+
+def test_staging_splits_a_hot_tenant_over_several_files(spark, tmp_path):
+    from tenant_exports.operators.publish import stage_by_tenant
+    rows = spark.range(0, 200_000).select(
+        F.when(F.col("id") % 10 < 8, F.lit("hot")).otherwise(F.concat(F.lit("t"), (F.col("id") % 5).cast("string")))
+        .alias("tenant"),
+        F.col("id").alias("candidate_id"), F.sha2(F.col("id").cast("string"), 256).alias("payload"))
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "256k")
+    try:
+        staged = stage_by_tenant(rows, str(tmp_path / "stage"))
+    finally:
+        spark.conf.set(key, before)
+    hot_files = list((tmp_path / "stage" / "tenant=hot").glob("*.parquet"))
+    cold_files = list((tmp_path / "stage" / "tenant=t1").glob("*.parquet"))
+    assert len(hot_files) > 1 and len(cold_files) <= len(hot_files)
+    assert staged.count() == 200_000
+    assert staged.where("tenant = 'hot'").count() == 160_000

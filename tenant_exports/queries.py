@@ -175,75 +175,76 @@ def approx_distinct_candidates_per_tenant(spark: SparkSession, tables_dir: str)
 
 # --- invocation log -------------------------------------------------------------------
 
-def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
+def invocation_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The invocation log of ``tables_dir`` read with its explicit schema."""
     return read_invocations(spark, f"{tables_dir.rstrip('/')}/function_invocations.parquet")
 
 
 def dedupe_invocations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return invocations.dedupe_invocations(_log(spark, tables_dir))
+    return invocations.dedupe_invocations(invocation_log(spark, tables_dir))
 
 
 def parse_export_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return requests.parse_export_requests(_log(spark, tables_dir))
+    return requests.parse_export_requests(invocation_log(spark, tables_dir))
 
 
 def request_liveness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return requests.request_liveness(_log(spark, tables_dir))
+    return requests.request_liveness(invocation_log(spark, tables_dir))
 
 
 def request_outcome_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return requests.request_outcome_daily(_log(spark, tables_dir))
+    return requests.request_outcome_daily(invocation_log(spark, tables_dir))
 
 
 def request_retry_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return requests.request_retry_chains(_log(spark, tables_dir))
+    return requests.request_retry_chains(invocation_log(spark, tables_dir))
 
 
 def export_run_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return requests.export_run_status(_log(spark, tables_dir))
+    return requests.export_run_status(invocation_log(spark, tables_dir))
 
 
 def function_run_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return status.function_run_status(_log(spark, tables_dir))
+    return status.function_run_status(invocation_log(spark, tables_dir))
 
 
 def top_failing_tenants_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return requests.top_failing_tenants_weekly(_log(spark, tables_dir))
+    return requests.top_failing_tenants_weekly(invocation_log(spark, tables_dir))
 
 
 def error_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return requests.error_message_counts(_log(spark, tables_dir))
+    return requests.error_message_counts(invocation_log(spark, tables_dir))
 
 
 def start_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return requests.start_delay_quantiles(_log(spark, tables_dir))
+    return requests.start_delay_quantiles(invocation_log(spark, tables_dir))
 
 
 def malformed_payload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine unusable payloads into ``<work>/quarantine/<source>``; return the quarantine table."""
     path = f"{work_dir(spark)}/quarantine/{_source_key(tables_dir)}"
-    requests.quarantine_payloads(_log(spark, tables_dir), path)
+    requests.quarantine_payloads(invocation_log(spark, tables_dir), path)
     return spark.read.parquet(path)
 
 
 def parse_object_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return notifications.parse_object_events(_log(spark, tables_dir))
+    return notifications.parse_object_events(invocation_log(spark, tables_dir))
 
 
 def decode_object_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return notifications.decode_object_keys(_log(spark, tables_dir))
+    return notifications.decode_object_keys(invocation_log(spark, tables_dir))
 
 
 def parse_alarm_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return notifications.parse_alarm_messages(_log(spark, tables_dir))
+    return notifications.parse_alarm_messages(invocation_log(spark, tables_dir))
 
 
 def alarm_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return notifications.alarm_notifications(_log(spark, tables_dir))
+    return notifications.alarm_notifications(invocation_log(spark, tables_dir))
 
 
 def alarm_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return alarms.alarm_episodes(alarms.error_alarm_windows(_log(spark, tables_dir)))
+    return alarms.alarm_episodes(alarms.error_alarm_windows(invocation_log(spark, tables_dir)))
 
 
 # --- publishing jobs ------------------------------------------------------------------
@@ -269,7 +270,7 @@ def changed_tenant_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tenant_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.tenant_export_job(spark, _log(spark, tables_dir), _tables(spark, tables_dir),
+    return jobs.tenant_export_job(spark, invocation_log(spark, tables_dir), _tables(spark, tables_dir),
                                   export_root(spark), run_log_path(spark))
 
 

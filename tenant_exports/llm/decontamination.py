@@ -183,5 +183,18 @@ def _searcher(index: BenchmarkIndex, names: list[str]):
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` in which no benchmark item was found."""
-    leaking = find_benchmark_items(docs, benchmark).select(F.col("doc_id").alias("leaking_id")).distinct()
-    return docs.join(leaking, F.col("doc_id").eqNullSafe(F.col("leaking_id")), "left_anti")
+    for index in _index_blocks(benchmark):
+        docs = docs.mapInArrow(_cleaner(index, docs.columns.index("text")), docs.schema)
+    return docs
+
+
+def _cleaner(index: BenchmarkIndex, place: int):
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, 1000):
+                batch = whole.slice(start, 1000)
+                texts = [text or b"" for text in batch.column(place).cast(pa.binary()).to_pylist()]
+                leaking = {text for text, *_ in index.search(texts)}
+                yield batch.filter(pa.array([text not in leaking for text in range(len(texts))], pa.bool_()))
+
+    return clean

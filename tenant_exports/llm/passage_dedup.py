@@ -14,8 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tenant_exports.llm.repeats import NO_ID, Repeats, covered_tokens, keyed_texts, repeated_windows
+from tenant_exports.llm.repeats import Repeats, covered_tokens, keyed_texts, repeated_windows
 from tenant_exports.llm.windows import word_bounds
 
 PASSAGE_WORDS = 50
@@ -25,13 +26,13 @@ EDGE_WORDS = 10
 def remove_repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
     """Cut every word covered by ``passage_words`` words that also start in a document with a smaller id.
 
-    Returns doc_id, text_key (the xxhash64 of the old text), the new text,
-    n_words and n_removed, one row per row of ``docs``.  What is left keeps its
-    own white space.  NULL and shorter texts lose nothing; a NULL id counts as
+    Returns the new text, n_words and n_removed, and the other columns as ``row``, one
+    row per row of ``docs``.  What is left keeps its own white space.  NULL and shorter texts lose nothing; a NULL id counts as
     the largest, and rows with the same id don't shorten each other.
     """
     kind = Repeats(words=True, length=passage_words, anchors=(min(EDGE_WORDS, passage_words), passage_words), within_document=False)
-    marked = keyed_texts(docs).join(repeated_windows(docs, kind), ["doc", "text_key"], "left")
+    row = F.struct(*(docs[name] for name in docs.columns if name != "text")).alias("row")
+    marked = keyed_texts(docs, row).join(repeated_windows(docs, kind), ["doc", "text_key"], "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -49,8 +50,8 @@ def remove_repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS
                 words.append(len(starts))
                 removed.append(int(gone.sum()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc"), batch.column("text_key"), pa.array(kept, pa.string()), pa.array(words, pa.int64()), pa.array(removed, pa.int64())],
-                ["doc", "text_key", "text", "n_words", "n_removed"])
+                [batch.column("row"), pa.array(kept, pa.string()), pa.array(words, pa.int64()), pa.array(removed, pa.int64())],
+                ["row", "text", "n_words", "n_removed"])
 
-    done = marked.mapInArrow(cut, "doc long, text_key long, text string, n_words long, n_removed long")
-    return done.select(F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), "text_key", "text", "n_words", "n_removed")
+    return marked.mapInArrow(cut, StructType([
+        marked.schema["row"], StructField("text", StringType()), StructField("n_words", LongType()), StructField("n_removed", LongType())]))

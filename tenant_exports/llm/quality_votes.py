@@ -127,6 +127,20 @@ def score_quality(docs: DataFrame, model: QualityModel, keep: tuple[str, ...] =
     return rows.mapInArrow(scored, schema)
 
 
+def keep_good(docs: DataFrame, model: QualityModel, least: float) -> DataFrame:
+    """The rows of ``docs`` that score at least ``least``."""
+    place = docs.columns.index("text")
+
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, 1024):
+                batch = whole.slice(start, 1024)
+                texts = [text or b"" for text in batch.column(place).cast(pa.binary()).to_pylist()]
+                yield batch.filter(pa.array(model.score(texts) >= least))
+
+    return docs.mapInArrow(good, docs.schema)
+
+
 def is_held_out(doc_id: Column, folds: int = 5) -> Column:
     """Whether a document is kept from learning: its id's checksum is divisible by ``folds``."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % folds == 0

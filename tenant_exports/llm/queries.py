@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenant_exports.llm import (
-    decontamination, mixing, passage_dedup, quality_rules, quality_votes, suffix_dedup, token_counts, warc)
+    decontamination, mixing, passage_dedup, quality_rules, quality_votes, similarity, suffix_dedup, token_counts, warc)
 from tenant_exports.llm.common import words_of
 from tenant_exports.session import run_folder
 from tenant_exports.sources.tables import read_table
@@ -34,7 +34,12 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words left in each document after passages of earlier documents are removed."""
     cut = passage_dedup.remove_repeated_passages(read_table(spark, tables_dir, "documents"))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(words_of(F.col("text")), " "), 256).alias("kept_sha256"))
+    return cut.select("row.doc_id", "n_words", "n_removed", F.sha2(F.array_join(words_of(F.col("text")), " "), 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies each document belongs to, by the smallest id in it."""
+    return similarity.similar_groups(read_table(spark, tables_dir, "documents")).select("doc_id", "n_shingles", "component_id")
 
 
 def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:

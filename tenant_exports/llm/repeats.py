@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenant_exports.llm.common import stored
@@ -122,11 +122,11 @@ def _settle(runs: DataFrame, within_document: bool) -> DataFrame:
                            (~covered & F.col("several")).alias("open")).where("covered or open")
 
 
-def keyed_texts(docs: DataFrame) -> DataFrame:
-    """doc (the id, NULL last), text_key (tells texts with one id apart) and the text as bytes (NULL: empty)."""
+def keyed_texts(docs: DataFrame, *more: Column) -> DataFrame:
+    """doc (the id, NULL last), text_key (tells texts with one id apart), the text as bytes (NULL: empty) and ``more``."""
     text = F.coalesce("text", F.lit(""))
     return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), F.xxhash64(text).alias("text_key"),
-                       F.encode(text, "UTF-8").alias("text"))
+                       F.encode(text, "UTF-8").alias("text"), *more)
 
 
 def repeated_windows(docs: DataFrame, kind: Repeats) -> DataFrame:

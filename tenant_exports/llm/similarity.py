@@ -159,12 +159,14 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     texts = keyed_texts(docs)
     sets = stored(_signatures(texts, _common_features(texts)), "signatures")
     postings = sets.where("signatures IS NOT NULL").select(F.col("text_key").alias("node"), F.col("n_shingles").alias("size"), F.explode("signatures").alias("signature"))
+    postings = postings.repartition("signature").distinct()
     sharing = Window.partitionBy("signature")
     buckets = postings.select(
         "node", "size", F.min(F.struct("node", "size")).over(sharing).alias("first"), F.max("node").over(sharing).alias("last"),
         F.bit_xor("node").over(sharing).alias("members")).where("first.node != last")
-    # Many signatures have the same documents; one of them is enough.
-    buckets = stored(buckets.select(F.col("first.node").alias("head"), F.col("first.size").alias("head_size"), "members", "node", "size").distinct(), "buckets")
+    # Many signatures have the same documents; they are compared as one.
+    buckets = stored(buckets.groupBy(F.col("first.node").alias("head"), F.col("first.size").alias("head_size"), "members", "node", "size").agg(
+        F.count("*").alias("signatures")), "buckets")
     fits = lambda one, other: 100 * F.least(one, other) >= THRESHOLD_PERCENT * F.greatest(one, other)
     origin = sets.where("n_shingles > 0").groupBy("text_key").agg(F.min("doc").alias("doc"))
     once = texts.join(origin, ["text_key", "doc"]).select("text_key", "text")
@@ -173,13 +175,17 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     links = stored(_verified(tried, once), "links")
     groups = connected(links)
 
-    placed = buckets.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node")).select("head", "members", "node", "size", "group")
+    placed = buckets.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node")).select("head", "members", "node", "size", "signatures", "group")
     split = placed.groupBy("head", "members").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("head", "members")
     rest = placed.join(split, ["head", "members"])
     other = rest.select("head", "members", F.col("node").alias("other"), F.col("size").alias("other_size"), F.col("group").alias("other_group"))
     apart = rest.join(other, ["head", "members"]).where(
         (F.col("node") > F.col("other")) & (F.col("group") != F.col("other_group")) & fits(F.col("size"), F.col("other_size")))
-    missing = stored(apart.select(F.col("other").alias("head"), "node").distinct().join(tried, ["head", "node"], "left_anti"), "candidates")
+    pairs = apart.groupBy(F.col("other").alias("head"), "node", "size", "other_size").agg(F.sum("signatures").alias("shared"))
+    # Features after the signatures can all be shared at best; without enough shared signatures that is still too few.
+    behind = F.greatest("size", "other_size") - F.floor(F.greatest("size", "other_size") * (100 - THRESHOLD_PERCENT) / 100) - 1
+    enough = (100 + THRESHOLD_PERCENT) * (F.col("shared") + behind) >= THRESHOLD_PERCENT * (F.col("size") + F.col("other_size"))
+    missing = stored(pairs.where(enough).select("head", "node").join(tried, ["head", "node"], "left_anti"), "candidates")
     if not missing.isEmpty():
         groups = connected(links.unionByName(_verified(missing, once)))
 

@@ -9,7 +9,8 @@ documents apart that only share a well-known passage; the order decides how
 much is compared, never the result.
 
 Documents under one signature are first compared with one of them; what these
-links leave in separate groups is then compared pair by pair.
+links leave in separate groups is then compared pair by pair, so no link
+between groups is missed and groups of thousands cost no more than their size.
 """
 
 from __future__ import annotations
@@ -100,8 +101,8 @@ def _signatures(texts: DataFrame, common: np.ndarray) -> DataFrame:
     return texts.mapInArrow(signed, "doc long, text_key long, n_shingles long, signatures array<long>")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (head, node) whose shingle sets are similar.
+def _verified(pairs: DataFrame, texts: DataFrame, origin: DataFrame) -> DataFrame:
+    """The pairs (head, node) whose shingle sets are similar; ``origin`` names one document per text.
 
     Each head meets its nodes in groups of bounded size, so that one text with
     very many candidates is spread over tasks.
@@ -110,7 +111,7 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         "part", F.pmod(F.col("node"), F.col("part") + 1).cast("int"))
     members = spread.select("head", "part", F.col("node").alias("text_key")).unionByName(
         spread.select("head", "part", F.col("head").alias("text_key")).distinct())
-    rows = members.join(texts, "text_key").withColumn("member", F.col("text_key") != F.col("head"))
+    rows = members.join(origin, "text_key").join(texts, ["text_key", "doc"]).withColumn("member", F.col("text_key") != F.col("head"))
     grouped = rows.select("head", "part", "member", "text_key", "text").repartition("head", "part").sortWithinPartitions("head", "part", "member")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,12 +169,21 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     buckets = stored(buckets.groupBy(F.col("first.node").alias("head"), F.col("first.size").alias("head_size"), "members", "node", "size").agg(
         F.count("*").alias("signatures")), "buckets")
     fits = lambda one, other: 100 * F.least(one, other) >= THRESHOLD_PERCENT * F.greatest(one, other)
-    origin = sets.where("n_shingles > 0").groupBy("text_key").agg(F.min("doc").alias("doc"))
-    once = texts.join(origin, ["text_key", "doc"]).select("text_key", "text")
+    origin = stored(sets.where("n_shingles > 0").groupBy("text_key").agg(F.min("doc").alias("doc")), "origins")
 
-    tried = stored(buckets.where((F.col("node") != F.col("head")) & fits(F.col("size"), F.col("head_size"))).select("head", "node").distinct(), "candidates")
-    links = stored(_verified(tried, once), "links")
+    # First each document and the one it shares most signatures with, then what still lies in two groups.
+    heads = stored(buckets.where((F.col("node") != F.col("head")) & fits(F.col("size"), F.col("head_size"))).groupBy("head", "node").agg(
+        F.sum("signatures").alias("shared")), "candidates")
+    nearest = heads.groupBy("node").agg(F.max_by("head", F.struct("shared", "head")).alias("head")).select("head", "node")
+    links = stored(_verified(nearest, texts, origin), "links")
     groups = connected(links)
+    group_of = lambda name: groups.select(F.col("node").alias(name), F.col("group").alias(f"{name}_group"))
+    crossing = heads.join(group_of("head"), "head", "left").join(group_of("node"), "node", "left").where(
+        F.coalesce("head_group", "head") != F.coalesce("node_group", "node")).select("head", "node")
+    crossing = stored(crossing.join(nearest, ["head", "node"], "left_anti"), "candidates")
+    if not crossing.isEmpty():
+        links = stored(links.unionByName(_verified(crossing, texts, origin)), "links")
+        groups = connected(links)
 
     placed = buckets.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node")).select("head", "members", "node", "size", "signatures", "group")
     split = placed.groupBy("head", "members").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("head", "members")
@@ -185,9 +195,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     # Features after the signatures can all be shared at best; without enough shared signatures that is still too few.
     behind = F.greatest("size", "other_size") - F.floor(F.greatest("size", "other_size") * (100 - THRESHOLD_PERCENT) / 100) - 1
     enough = (100 + THRESHOLD_PERCENT) * (F.col("shared") + behind) >= THRESHOLD_PERCENT * (F.col("size") + F.col("other_size"))
-    missing = stored(pairs.where(enough).select("head", "node").join(tried, ["head", "node"], "left_anti"), "candidates")
+    missing = stored(pairs.where(enough).select("head", "node").join(heads, ["head", "node"], "left_anti"), "candidates")
     if not missing.isEmpty():
-        groups = connected(links.unionByName(_verified(missing, once)))
+        groups = connected(links.unionByName(_verified(missing, texts, origin)))
 
     grouped = sets.select("doc", "text_key", "n_shingles").join(groups.withColumnRenamed("node", "text_key"), "text_key", "left").withColumn(
         "group", F.when(F.col("n_shingles") > 0, F.coalesce("group", "text_key")))

@@ -19,9 +19,15 @@ NO_MESSAGE = "None"
 
 
 def json_object(payload: Column) -> Column:
-    """The payload as a VARIANT when it is a JSON object, else NULL."""
-    parsed = F.try_parse_json(payload)
-    return F.when(payload.rlike(r"^[ \t\r\n]*\{") & parsed.isNotNull(), parsed)
+    """The payload as a VARIANT when it is exactly one JSON object, else NULL.
+
+    The parser stops at the end of the first value, so the payload must also
+    be the only element of a list and the only member of an object: text
+    or brackets after the object fail one of the two.
+    """
+    element = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]"))), "$", "array<variant>")
+    inside = F.try_parse_json(F.concat(F.lit('{"p":'), payload, F.lit("}")))
+    return F.when(payload.rlike(r"^[ \t\r\n]*\{") & (F.size(element) == 1) & inside.isNotNull(), F.try_parse_json(payload))
 
 
 def member(obj: Column, path: str, type_name: str = "string") -> Column:

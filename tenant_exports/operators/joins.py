@@ -6,25 +6,6 @@ never resolve to another tenant's row, so every key includes ``tenant``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest number of rows a lookup table may have to be broadcast to every
-# executor.  Beyond it the join falls back to a shuffle (sort-merge) join.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
-
-    The check is a bounded action (``limit(max_rows + 1).count()``), so it
-    reads at most ``max_rows + 1`` rows however large the table is.  A larger
-    table is returned unchanged and joined by shuffle; AQE can still switch
-    that join to a broadcast at run time from measured sizes.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def tenant_keys(*columns: str) -> list[str]:
     """Join columns for a tenant-scoped equi-join on ``columns``."""
     return ["tenant", *columns]

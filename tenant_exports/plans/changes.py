@@ -1,7 +1,7 @@
 """Republish only the tenant exports whose rows changed since the last publish.
 
 Each tenant's export is summarised by an order-independent fingerprint: the
-row count and the sum of a 64-bit hash of every row (as an exact decimal, so
+row count and the sum of a 64-bit hash of every row's CSV line (as an exact decimal, so
 repeated identical rows still count).  The fingerprint is a distributed
 aggregate with map-side combining; comparing it with the one stored at the
 last publish needs no access to the previous files.
@@ -16,29 +16,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tenant_exports.operators.publish import is_safe_name, publish_each
-from tenant_exports.plans.jobs import SCHEDULED_FILE_NAME, _as_export, stage_payroll
+from tenant_exports.operators.csv import layout_csv_line
+from tenant_exports.operators.layout import PAYROLL_LAYOUT
+from tenant_exports.operators.publish import publish_each, raise_failures
+from tenant_exports.plans.jobs import SCHEDULED_FILE_NAME, _as_export, publishable_tenants, stage_payroll
 from tenant_exports.functions.text import fill_template
 from tenant_exports.plans.notifications import FILE_ARRIVAL_TEMPLATE
-from tenant_exports.plans.payroll import PAYROLL_FIELDS
 from tenant_exports.streaming.tables import UpsertTable
 
 FINGERPRINT_SCHEMA = T.StructType([
     T.StructField("tenant", T.StringType()), T.StructField("row_count", T.LongType()),
     T.StructField("row_hash_sum", T.DecimalType(38, 0)), T.StructField("published_path", T.StringType())])
 
-# Columns of the staged payroll rows that determine the export's content.
-CONTENT_COLUMNS = ["first_name", "middle_name", "last_name", "gender_title", "gender", "date_of_birth",
-                   "marital_status", "phone2", "email", "address_line1", "address_line2", "district", "city",
-                   "state", "post_code", "country_name", "start_date", "employer_ref", "division_code",
-                   "owner_names", "consultant_code", *PAYROLL_FIELDS.values()]
-
 
 def export_fingerprints(staged: DataFrame, tenants: DataFrame) -> DataFrame:
     """Row count and hash sum of each tenant's export (0 and 0 when it has no rows)."""
     sums = staged.groupBy("tenant").agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.sum(F.xxhash64(*CONTENT_COLUMNS).cast(T.DecimalType(38, 0))).alias("row_hash_sum"))
+        F.sum(F.xxhash64(layout_csv_line(staged, PAYROLL_LAYOUT)).cast(T.DecimalType(38, 0))).alias("row_hash_sum"))
     return (tenants.join(sums, ["tenant"], "left")
             .select("tenant", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
                     F.coalesce("row_hash_sum", F.lit(0).cast(T.DecimalType(38, 0))).alias("row_hash_sum")))
@@ -55,8 +50,8 @@ def changed_tenant_exports(spark: SparkSession, tables: Mapping[str, DataFrame],
     the exports are written, so a failed run republishes on the next one.
     """
     state = UpsertTable(spark, state_path, FINGERPRINT_SCHEMA, ["tenant"])
-    tenants = tables["candidate"].select("tenant").distinct().where(is_safe_name(F.col("tenant")))
-    staged = stage_payroll(spark, tables, tenants)
+    tenants, _ = publishable_tenants(tables)
+    staged = stage_payroll(spark, tables)
     now = export_fingerprints(staged, tenants)
     before = state.current().select("tenant", F.col("row_count").alias("prev_count"),
                                     F.col("row_hash_sum").alias("prev_sum"))
@@ -69,7 +64,7 @@ def changed_tenant_exports(spark: SparkSession, tables: Mapping[str, DataFrame],
     compared = spark.read.parquet(run)
     changed = [r.tenant for r in compared.where("changed").select("tenant").collect()]
     root = export_root.rstrip("/")
-    publish_each(_as_export(staged), [(t, f"{root}/{t}/{file_name}") for t in changed])
+    raise_failures(publish_each(_as_export(staged), [(t, f"{root}/{t}/{file_name}") for t in changed]))
     path = F.when(F.col("changed"), F.concat(F.col("tenant"), F.lit("/" + file_name)))
     out = compared.select("tenant", "row_count", "changed", path.alias("path"),
                           fill_template(FILE_ARRIVAL_TEMPLATE, key=path, bucket=F.lit(bucket)).alias("text"))

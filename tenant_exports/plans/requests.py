@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tenant_exports.functions.payloads import export_request, json_object, member, records
 from tenant_exports.functions.text import first_line
 from tenant_exports.functions.timeutil import hour_start, seconds_between, utc_date, utc_week_start
-from tenant_exports.operators.joins import broadcast_if_small
 from tenant_exports.sources.invocations import (CSV_EXPORT, ERROR_ALARM, FILE_NOTIFY, dedupe_invocations,
                                                 invocations_of)
 
@@ -97,7 +96,7 @@ def tenant_export_freshness(log: DataFrame) -> DataFrame:
     r = export_requests(log).where(F.col("tenant").isNotNull()).select("tenant", "started_at", "error")
     ok = F.col("error").isNull()
     last = r.groupBy("tenant").agg(F.max(F.when(ok, F.col("started_at"))).alias("last_success_at"))
-    since = (r.join(broadcast_if_small(last), ["tenant"])
+    since = (r.join(last, ["tenant"])
              .groupBy("tenant")
              .agg(F.first("last_success_at").alias("last_success_at"),
                   F.count_if(ok).alias("successes"),

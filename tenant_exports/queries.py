@@ -221,9 +221,10 @@ def start_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def malformed_payload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine unusable payloads into ``<work>/quarantine/<source>``; return the quarantine table."""
+    """Split the log into ``<work>/quarantine/<source>`` (unusable payloads) and ``<work>/usable/<source>``; return the former."""
     path = f"{work_dir(spark)}/quarantine/{_source_key(tables_dir)}"
-    requests.quarantine_payloads(invocation_log(spark, tables_dir), path)
+    usable = requests.quarantine_payloads(invocation_log(spark, tables_dir), path)
+    usable.write.mode("overwrite").parquet(f"{work_dir(spark)}/usable/{_source_key(tables_dir)}")
     return spark.read.parquet(path)
 
 
@@ -249,9 +250,9 @@ def alarm_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- publishing jobs ------------------------------------------------------------------
 
-def export_root(spark: SparkSession) -> str:
-    """Where the jobs below publish exports: ``<work folder>/exports``."""
-    return f"{work_dir(spark)}/exports"
+def export_root(spark: SparkSession, tables_dir: str) -> str:
+    """Where the jobs below publish the exports made from ``tables_dir``: ``<work folder>/exports/<source>``."""
+    return f"{work_dir(spark)}/exports/{_source_key(tables_dir)}"
 
 
 def run_log_path(spark: SparkSession) -> str:
@@ -260,18 +261,18 @@ def run_log_path(spark: SparkSession) -> str:
 
 
 def publish_all_tenant_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.publish_all_tenant_exports(spark, _tables(spark, tables_dir), export_root(spark))
+    return jobs.publish_all_tenant_exports(spark, _tables(spark, tables_dir), export_root(spark, tables_dir))
 
 
 def changed_tenant_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One change-detection cycle against the fingerprints of the last publish from ``tables_dir``."""
-    return changes.changed_tenant_exports(spark, _tables(spark, tables_dir), export_root(spark),
+    return changes.changed_tenant_exports(spark, _tables(spark, tables_dir), export_root(spark, tables_dir),
                                           f"{work_dir(spark)}/fingerprints/{_source_key(tables_dir)}")
 
 
 def tenant_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.tenant_export_job(spark, invocation_log(spark, tables_dir), _tables(spark, tables_dir),
-                                  export_root(spark), run_log_path(spark))
+                                  export_root(spark, tables_dir), run_log_path(spark))
 
 
 # --- streaming jobs over the invocation log ---------------------------------------------
@@ -315,11 +316,11 @@ def tenant_export_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_refresh_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    job = streams.ExportRefreshStream(spark, tables_dir, _tables(spark, tables_dir), export_root(spark), LOG_FILE)
+    job = streams.ExportRefreshStream(spark, tables_dir, _tables(spark, tables_dir), export_root(spark, tables_dir), LOG_FILE)
     return job.run()
 
 
 def published_file_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every tenant's export, then announce each new export file from the export folder."""
-    jobs.publish_all_tenant_exports(spark, _tables(spark, tables_dir), export_root(spark))
-    return arrivals.stream_file_arrivals(spark, export_root(spark), f"{work_dir(spark)}/streams/file_arrivals")
+    jobs.publish_all_tenant_exports(spark, _tables(spark, tables_dir), export_root(spark, tables_dir))
+    return arrivals.stream_file_arrivals(spark, export_root(spark, tables_dir), f"{work_dir(spark)}/streams/file_arrivals/{_source_key(tables_dir)}")

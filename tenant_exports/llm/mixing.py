@@ -46,9 +46,9 @@ def source_targets(sized: DataFrame, weights: Sequence[float] = (5, 2, 1), total
     by_limit = everywhere.orderBy(F.col("limit") / F.col("weight"), F.col("source").asc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1)
     left = lambda name: F.coalesce(F.sum(name).over(by_limit), F.lit(0.0))
-    levels = limited.select("*", (
-        (total_share * F.sum("source_size").over(everywhere) - left("limit"))
-        / (F.sum("weight").over(everywhere) - left("weight"))).alias("level"))
+    levels = limited.select("*", F.try_divide(
+        total_share * F.sum("source_size").over(everywhere) - left("limit"),
+        F.sum("weight").over(everywhere) - left("weight")).alias("level"))
     unlimited = F.col("level") * F.col("weight") <= F.col("limit")
     common = F.min_by("level", F.when(unlimited, F.col("limit") / F.col("weight"))).over(everywhere)
     return levels.select("source", "source_size", F.least(
@@ -100,7 +100,7 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), total_s
         (F.col(importance).cast("double") if importance else F.lit(1.0)).alias("importance"),
         ((F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", text_key), 11) + 0.5) / 2.0 ** 53).alias("u")),
         "mix-sizes")
-    mean = sized.groupBy("source").agg((F.sum(F.col("size") * F.col("importance")) / F.sum("size")).alias("mean_importance"))
+    mean = sized.groupBy("source").agg(F.try_divide(F.sum(F.col("size") * F.col("importance")), F.sum("size")).alias("mean_importance"))
     targets = source_targets(sized, weights, total_share, max_copies)
     per_source = stored(targets.join(mean.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).select(
         F.col("source").alias("target_of"), "source_size", "target", "mean_importance"), "mix-targets")

@@ -49,7 +49,7 @@ def test_mix_meets_targets(spark, make_docs):
     pick = random.Random(2)
     docs = make_docs(None, "", *("w " * pick.randint(1, 60) for _ in range(900)), (5, "w w"), (5, "w w"))
     mixed = mixing.mix_documents(docs)
-    first, again = (sorted(map(tuple, mixing.mix_documents(docs).collect()), key=str) for _ in range(2))
+    first, again = (sorted(map(tuple, run.collect()), key=str) for run in (mixed, mixing.mix_documents(docs)))
     assert first == again and len(first) == docs.count()
     sources = mixed.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target"),
                                           F.first("source_size").alias("held"), F.max("copies").alias("most")).collect()

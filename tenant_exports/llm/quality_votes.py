@@ -10,6 +10,7 @@ of them in blocks, and its nearest neighbours vote by similarity.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -91,21 +92,28 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = [term_counts(text).astype(np.float32).tobytes() for text in batch.column("text").to_pylist()]
+            counts = [zlib.compress(term_counts(text).tobytes(), 1) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts, pa.binary()), batch.column("quality").cast(pa.int32())],
                                              ["doc_id", "counts", "quality"])
 
     sample = sorted(rows.mapInArrow(counted, "doc_id long, counts binary, quality int").collect())
     if not sample:
         raise ValueError("no labelled document to learn quality from")
-    counts = np.stack([np.frombuffer(row.counts, np.float32) for row in sample])
-    rarity = np.log((1 + len(sample)) / (1 + (counts > 0).sum(axis=0))) + 1
-    weighted = np.log1p(counts) * rarity
+    counts = np.empty((len(sample), TERMS + 1), np.float32)
+    for at, row in enumerate(sample):
+        counts[at] = np.frombuffer(zlib.decompress(row.counts), np.float32)
+    # Most trigrams never occur; the directions are found among the others only.
+    documents = (counts > 0).sum(axis=0)
+    rarity = (np.log((1 + len(sample)) / (1 + documents)) + 1).astype(np.float32)
+    found = np.flatnonzero(documents)
+    weighted = np.log1p(counts[:, found]) * rarity[found]
     weighted /= np.maximum(np.linalg.norm(weighted, axis=1, keepdims=True), 1e-9)
-    _, directions = np.linalg.eigh(weighted.T @ weighted)
-    directions = directions[:, ::-1][:, :LATENT_DIRECTIONS].astype(np.float32)
-    model = QualityModel(rarity.astype(np.float32), directions, np.empty(0), np.array([float(row.quality) for row in sample]))
-    return QualityModel(model.rarity, directions, model.latent(counts).astype(np.float32), model.labels)
+    directions = np.zeros((TERMS + 1, min(LATENT_DIRECTIONS, len(found))), np.float32)
+    directions[found] = np.linalg.eigh(weighted.T @ weighted)[1][:, ::-1][:, :LATENT_DIRECTIONS]
+    labels = np.array([float(row.quality) for row in sample])
+    model = QualityModel(rarity, directions, np.empty(0), labels)
+    vectors = np.concatenate([model.latent(counts[at:at + 500]) for at in range(0, len(sample), 500)])
+    return QualityModel(rarity, directions, vectors, labels)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:

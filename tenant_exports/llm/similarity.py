@@ -8,9 +8,10 @@ Partitions that many documents fill come last in that order, which keeps
 documents apart that only share a well-known passage; the order decides how
 much is compared, never the result.
 
-Documents under one signature are first compared with one of them; what these
-links leave in separate groups is then compared pair by pair, so no link
-between groups is missed and groups of thousands cost no more than their size.
+Documents under one signature are first compared with one of them, in a few
+turns with changing choices; what these links leave in separate groups is then
+compared pair by pair, so no link between groups is missed, while in groups of
+thousands most documents are compared only a few times.
 """
 
 from __future__ import annotations
@@ -19,9 +20,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from tenant_exports.llm.common import WORD_GAPS, stored
 from tenant_exports.llm.repeats import NO_ID, _chunks, keyed_texts
@@ -32,6 +32,8 @@ THRESHOLD_PERCENT = 75
 # One text in so many is looked at to find features that many documents share, and at most so many are put last.
 SAMPLED_TEXTS = 64
 COMMON_FEATURES = 200_000
+# Turns in which a document meets one other; what they leave apart is compared pair by pair.
+TURNS = 3
 # Comparisons with one text that one task makes.
 GROUP_ROWS = 2000
 
@@ -148,6 +150,67 @@ def connected(links: DataFrame) -> DataFrame:
             return groups
 
 
+def _sizes_fit(one: str, other: str) -> Column:
+    """Whether sets of these sizes can be similar at all."""
+    return 100 * F.least(one, other) >= THRESHOLD_PERCENT * F.greatest(one, other)
+
+
+def _placed(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """The buckets with the group each of their documents belongs to so far."""
+    return buckets.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+
+
+def _new_pairs(pairs: DataFrame, compared: DataFrame) -> DataFrame:
+    """The pairs that were not compared yet, in either order."""
+    known = compared.unionByName(compared.select(F.col("node").alias("head"), F.col("head").alias("node")))
+    return pairs.join(known, ["head", "node"], "left_anti")
+
+
+def _nearest(pairs: DataFrame) -> DataFrame:
+    """Of each node's pairs the one that shares most signatures."""
+    return pairs.groupBy("node").agg(F.max_by("head", F.struct("shared", "head")).alias("head")).select("head", "node")
+
+
+def _one_comparison_each(placed: DataFrame, compared: DataFrame, turn: int) -> DataFrame:
+    """At most one new pair (head, node) per document.
+
+    In each bucket one member of the largest group, another one every turn, is
+    the head for documents of other groups; a document meets the head it shares
+    most signatures with.
+    """
+    bucket = Window.partitionBy("first", "members")
+    counted = placed.repartition("first", "members").withColumn(
+        "of_group", F.count("*").over(Window.partitionBy("first", "members", "group")))
+    headed = counted.withColumn("head", F.max(F.struct(
+        "of_group", F.xxhash64(F.lit(turn), "node").alias("draw"), "node", "size", "group")).over(bucket))
+    pairs = headed.where((F.col("head.group") != F.col("group")) & _sizes_fit("size", "head.size")).groupBy(
+        F.col("head.node").alias("head"), "node").agg(F.sum("signatures").alias("shared"))
+    return _nearest(_new_pairs(pairs, compared))
+
+
+def _possible_pairs(placed: DataFrame) -> DataFrame:
+    """Every pair (head, node, shared) of documents in different groups that may be similar by their signatures."""
+    split = placed.groupBy("first", "members").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+    rest = placed.join(split.select("first", "members"), ["first", "members"]).select("first", "members", "node", "size", "signatures", "group")
+    other = rest.select("first", "members", F.col("node").alias("head"), F.col("size").alias("head_size"), F.col("group").alias("head_group"))
+    apart = rest.join(other, ["first", "members"]).where(
+        (F.col("node") > F.col("head")) & (F.col("group") != F.col("head_group")) & _sizes_fit("size", "head_size"))
+    pairs = apart.groupBy("head", "node", "size", "head_size").agg(F.sum("signatures").alias("shared"))
+    # Features after the signatures can all be shared at best; without enough shared signatures that is still too few.
+    larger = F.greatest("size", "head_size")
+    behind = larger - F.floor(larger * (100 - THRESHOLD_PERCENT) / 100) - 1
+    enough = (100 + THRESHOLD_PERCENT) * (F.col("shared") + behind) >= THRESHOLD_PERCENT * (F.col("size") + F.col("head_size"))
+    return pairs.where(enough).select("head", "node", "shared")
+
+
+def _still_apart(pairs: DataFrame, groups: DataFrame, compared: DataFrame) -> DataFrame:
+    """The new pairs whose documents lie in different groups."""
+    group_of = lambda name: groups.select(F.col("node").alias(name), F.col("group").alias(f"{name}_group"))
+    apart = pairs.join(group_of("head"), "head", "left").join(group_of("node"), "node", "left").where(
+        F.coalesce("head_group", "head") != F.coalesce("node_group", "node"))
+    return _new_pairs(apart.select("head", "node", "shared"), compared)
+
+
 def similar_groups(docs: DataFrame) -> DataFrame:
     """The group of every document: one row per row of ``docs``.
 
@@ -163,41 +226,34 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     postings = postings.repartition("signature").distinct()
     sharing = Window.partitionBy("signature")
     buckets = postings.select(
-        "node", "size", F.min(F.struct("node", "size")).over(sharing).alias("first"), F.max("node").over(sharing).alias("last"),
-        F.bit_xor("node").over(sharing).alias("members")).where("first.node != last")
+        "node", "size", F.min("node").over(sharing).alias("first"), F.max("node").over(sharing).alias("last"),
+        F.bit_xor("node").over(sharing).alias("members")).where("first != last")
     # Many signatures have the same documents; they are compared as one.
-    buckets = stored(buckets.groupBy(F.col("first.node").alias("head"), F.col("first.size").alias("head_size"), "members", "node", "size").agg(
-        F.count("*").alias("signatures")), "buckets")
-    fits = lambda one, other: 100 * F.least(one, other) >= THRESHOLD_PERCENT * F.greatest(one, other)
+    buckets = stored(buckets.groupBy("first", "members", "node", "size").agg(F.count("*").alias("signatures")), "buckets")
     origin = stored(sets.where("n_shingles > 0").groupBy("text_key").agg(F.min("doc").alias("doc")), "origins")
 
-    # First each document and the one it shares most signatures with, then what still lies in two groups.
-    heads = stored(buckets.where((F.col("node") != F.col("head")) & fits(F.col("size"), F.col("head_size"))).groupBy("head", "node").agg(
-        F.sum("signatures").alias("shared")), "candidates")
-    nearest = heads.groupBy("node").agg(F.max_by("head", F.struct("shared", "head")).alias("head")).select("head", "node")
-    links = stored(_verified(nearest, texts, origin), "links")
-    groups = connected(links)
-    group_of = lambda name: groups.select(F.col("node").alias(name), F.col("group").alias(f"{name}_group"))
-    crossing = heads.join(group_of("head"), "head", "left").join(group_of("node"), "node", "left").where(
-        F.coalesce("head_group", "head") != F.coalesce("node_group", "node")).select("head", "node")
-    crossing = stored(crossing.join(nearest, ["head", "node"], "left_anti"), "candidates")
-    if not crossing.isEmpty():
-        links = stored(links.unionByName(_verified(crossing, texts, origin)), "links")
-        groups = connected(links)
-
-    placed = buckets.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node")).select("head", "members", "node", "size", "signatures", "group")
-    split = placed.groupBy("head", "members").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("head", "members")
-    rest = placed.join(split, ["head", "members"])
-    other = rest.select("head", "members", F.col("node").alias("other"), F.col("size").alias("other_size"), F.col("group").alias("other_group"))
-    apart = rest.join(other, ["head", "members"]).where(
-        (F.col("node") > F.col("other")) & (F.col("group") != F.col("other_group")) & fits(F.col("size"), F.col("other_size")))
-    pairs = apart.groupBy(F.col("other").alias("head"), "node", "size", "other_size").agg(F.sum("signatures").alias("shared"))
-    # Features after the signatures can all be shared at best; without enough shared signatures that is still too few.
-    behind = F.greatest("size", "other_size") - F.floor(F.greatest("size", "other_size") * (100 - THRESHOLD_PERCENT) / 100) - 1
-    enough = (100 + THRESHOLD_PERCENT) * (F.col("shared") + behind) >= THRESHOLD_PERCENT * (F.col("size") + F.col("other_size"))
-    missing = stored(pairs.where(enough).select("head", "node").join(heads, ["head", "node"], "left_anti"), "candidates")
-    if not missing.isEmpty():
-        groups = connected(links.unionByName(_verified(missing, texts, origin)))
+    compared = docs.sparkSession.createDataFrame([], "head long, node long")
+    groups = compared.select("node", F.col("head").alias("group"))
+
+    def compare(chosen: DataFrame) -> bool:
+        """Join the groups of similar pairs; whether there were any."""
+        nonlocal compared, groups
+        chosen = stored(chosen, "candidates")
+        found = stored(_verified(chosen, texts, origin), "links")
+        compared = compared.unionByName(chosen)
+        if found.isEmpty():
+            return False
+        groups = connected(groups.select(F.col("group").alias("head"), "node").unionByName(found))
+        return True
+
+    for turn in range(TURNS):
+        if not compare(_one_comparison_each(_placed(buckets, groups), compared, turn)):
+            break
+    possible = stored(_possible_pairs(_placed(buckets, groups)), "pairs")
+    for _ in range(TURNS):
+        if not compare(_nearest(_still_apart(possible, groups, compared))):
+            break
+    compare(_still_apart(possible, groups, compared).select("head", "node"))
 
     grouped = sets.select("doc", "text_key", "n_shingles").join(groups.withColumnRenamed("node", "text_key"), "text_key", "left").withColumn(
         "group", F.when(F.col("n_shingles") > 0, F.coalesce("group", "text_key")))

@@ -8,10 +8,10 @@ Partitions that many documents fill come last in that order, which keeps
 documents apart that only share a well-known passage; the order decides how
 much is compared, never the result.
 
-Documents under one signature are first compared with one of them, in a few
-turns with changing choices; what these links leave in separate groups is then
-compared pair by pair, so no link between groups is missed, while in groups of
-thousands most documents are compared only a few times.
+Documents under one signature are first compared with a few of them, then with
+the few most promising ones in other groups; what these links leave in separate
+groups is compared pair by pair, so no link between groups is missed, while in
+groups of thousands most documents are compared only a few times.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ THRESHOLD_PERCENT = 75
 # One text in so many is looked at to find features that many documents share, and at most so many are put last.
 SAMPLED_TEXTS = 64
 COMMON_FEATURES = 200_000
-# Turns in which a document meets one other; what they leave apart is compared pair by pair.
-TURNS = 3
+# Documents that each one is compared with before all pairs that are still in different groups.
+PARTNERS = 3
 # Comparisons with one text that one task makes.
 GROUP_ROWS = 2000
 
@@ -160,32 +160,25 @@ def _placed(buckets: DataFrame, groups: DataFrame) -> DataFrame:
     return buckets.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
 
 
-def _new_pairs(pairs: DataFrame, compared: DataFrame) -> DataFrame:
-    """The pairs that were not compared yet, in either order."""
-    known = compared.unionByName(compared.select(F.col("node").alias("head"), F.col("head").alias("node")))
-    return pairs.join(known, ["head", "node"], "left_anti")
-
-
 def _nearest(pairs: DataFrame) -> DataFrame:
-    """Of each node's pairs the one that shares most signatures."""
-    return pairs.groupBy("node").agg(F.max_by("head", F.struct("shared", "head")).alias("head")).select("head", "node")
+    """Of each node's pairs those that share most signatures, ``PARTNERS`` at most."""
+    order = Window.partitionBy("node").orderBy(F.desc("shared"), "head")
+    return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= PARTNERS).select("head", "node")
 
 
-def _one_comparison_each(placed: DataFrame, compared: DataFrame, turn: int) -> DataFrame:
-    """At most one new pair (head, node) per document.
+def _pairs_with_heads(buckets: DataFrame) -> DataFrame:
+    """Pairs (head, node, shared) of each document with the few heads of its buckets.
 
-    In each bucket one member of the largest group, another one every turn, is
-    the head for documents of other groups; a document meets the head it shares
-    most signatures with.
+    Heads have the largest draws of a bucket.  The draws are the same in all
+    buckets, so that the documents of one group mostly meet the same heads.
     """
     bucket = Window.partitionBy("first", "members")
-    counted = placed.repartition("first", "members").withColumn(
-        "of_group", F.count("*").over(Window.partitionBy("first", "members", "group")))
-    headed = counted.withColumn("head", F.max(F.struct(
-        "of_group", F.xxhash64(F.lit(turn), "node").alias("draw"), "node", "size", "group")).over(bucket))
-    pairs = headed.where((F.col("head.group") != F.col("group")) & _sizes_fit("size", "head.size")).groupBy(
-        F.col("head.node").alias("head"), "node").agg(F.sum("signatures").alias("shared"))
-    return _nearest(_new_pairs(pairs, compared))
+    heads = [F.max(F.struct(F.xxhash64(F.lit(turn), "node").alias("draw"), F.col("node").alias("head"), F.col("size").alias("head_size"))).over(bucket)
+             for turn in range(PARTNERS)]
+    listed = buckets.select("node", "size", "signatures", F.array(*heads).alias("heads"))
+    met = listed.select("node", "size", "signatures", F.explode(F.array_distinct(F.transform("heads", lambda h: h.dropFields("draw")))).alias("met"))
+    return met.select("node", "size", "signatures", "met.*").where((F.col("head") != F.col("node")) & _sizes_fit("size", "head_size")).groupBy(
+        "head", "node").agg(F.sum("signatures").alias("shared"))
 
 
 def _possible_pairs(placed: DataFrame) -> DataFrame:
@@ -204,11 +197,12 @@ def _possible_pairs(placed: DataFrame) -> DataFrame:
 
 
 def _still_apart(pairs: DataFrame, groups: DataFrame, compared: DataFrame) -> DataFrame:
-    """The new pairs whose documents lie in different groups."""
+    """The pairs of documents in different groups that were not compared yet, in either order."""
     group_of = lambda name: groups.select(F.col("node").alias(name), F.col("group").alias(f"{name}_group"))
     apart = pairs.join(group_of("head"), "head", "left").join(group_of("node"), "node", "left").where(
         F.coalesce("head_group", "head") != F.coalesce("node_group", "node"))
-    return _new_pairs(apart.select("head", "node", "shared"), compared)
+    known = compared.unionByName(compared.select(F.col("node").alias("head"), F.col("head").alias("node")))
+    return apart.select("head", "node", "shared").join(known, ["head", "node"], "left_anti")
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -232,28 +226,15 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     buckets = stored(buckets.groupBy("first", "members", "node", "size").agg(F.count("*").alias("signatures")), "buckets")
     origin = stored(sets.where("n_shingles > 0").groupBy("text_key").agg(F.min("doc").alias("doc")), "origins")
 
-    compared = docs.sparkSession.createDataFrame([], "head long, node long")
-    groups = compared.select("node", F.col("head").alias("group"))
-
-    def compare(chosen: DataFrame) -> bool:
-        """Join the groups of similar pairs; whether there were any."""
-        nonlocal compared, groups
-        chosen = stored(chosen, "candidates")
-        found = stored(_verified(chosen, texts, origin), "links")
-        compared = compared.unionByName(chosen)
-        if found.isEmpty():
-            return False
-        groups = connected(groups.select(F.col("group").alias("head"), "node").unionByName(found))
-        return True
-
-    for turn in range(TURNS):
-        if not compare(_one_comparison_each(_placed(buckets, groups), compared, turn)):
-            break
-    possible = stored(_possible_pairs(_placed(buckets, groups)), "pairs")
-    for _ in range(TURNS):
-        if not compare(_nearest(_still_apart(possible, groups, compared))):
-            break
-    compare(_still_apart(possible, groups, compared).select("head", "node"))
+    near = stored(_nearest(_pairs_with_heads(buckets)), "candidates")
+    links = stored(_verified(near, texts, origin), "links")
+    groups = connected(links)
+    possible = stored(_still_apart(_possible_pairs(_placed(buckets, groups)), groups, near), "pairs")
+    nearest = stored(_nearest(possible), "candidates")
+    links = links.unionByName(stored(_verified(nearest, texts, origin), "links"))
+    groups = connected(links)
+    rest = stored(_still_apart(possible, groups, nearest).select("head", "node"), "candidates")
+    groups = connected(links.unionByName(stored(_verified(rest, texts, origin), "links")))
 
     grouped = sets.select("doc", "text_key", "n_shingles").join(groups.withColumnRenamed("node", "text_key"), "text_key", "left").withColumn(
         "group", F.when(F.col("n_shingles") > 0, F.coalesce("group", "text_key")))

@@ -18,10 +18,12 @@ from pyspark.sql import types as T
 
 from tenant_exports.operators.csv import layout_csv_line
 from tenant_exports.operators.layout import PAYROLL_LAYOUT
-from tenant_exports.operators.publish import publish_each, raise_failures
+from tenant_exports.operators.publish import publish_each, raise_failures, stage_by_tenant
 from tenant_exports.plans.jobs import SCHEDULED_FILE_NAME, _as_export, publishable_tenants, stage_payroll
 from tenant_exports.functions.text import fill_template
 from tenant_exports.plans.notifications import FILE_ARRIVAL_TEMPLATE
+from tenant_exports.plans.payroll import payroll_rows
+from tenant_exports.session import run_folder
 from tenant_exports.streaming.tables import UpsertTable
 
 FINGERPRINT_SCHEMA = T.StructType([
@@ -77,3 +79,35 @@ def changed_tenant_exports(spark: SparkSession, tables: Mapping[str, DataFrame],
 def _next_batch(state: UpsertTable) -> int:
     last = state.read().agg(F.max("batch_id").alias("b")).first()["b"]
     return 0 if last is None else int(last) + 1
+
+
+def payroll_line_changes(tables: Mapping[str, DataFrame], snapshot: DataFrame) -> DataFrame:
+    """Payroll lines whose number of copies differs from the export made of ``snapshot``.
+
+    ``snapshot`` is the candidate table of the last publish.  A person whose
+    record did not change has the same lines in both exports, so only changed
+    records go through the payroll joins.  Columns: tenant, change (added or
+    removed), copies, line.
+    """
+    def lines(candidates: DataFrame, sign: int) -> DataFrame:
+        rows = payroll_rows({**tables, "candidate": candidates})
+        return rows.select("tenant", layout_csv_line(rows, PAYROLL_LAYOUT).alias("line"), F.lit(sign).alias("sign"))
+
+    now, before = tables["candidate"], snapshot.select(*tables["candidate"].columns)
+    counted = lines(now.exceptAll(before), 1).unionByName(lines(before.exceptAll(now), -1)).groupBy(
+        "tenant", "line").agg(F.sum("sign").alias("more")).where("more != 0")
+    return counted.select("tenant", F.when(F.col("more") > 0, "added").otherwise("removed").alias("change"),
+                          F.abs("more").alias("copies"), "line")
+
+
+def payroll_change_file(spark: SparkSession, tables: Mapping[str, DataFrame], snapshot: DataFrame, change_root: str,
+                        file_name: str = SCHEDULED_FILE_NAME) -> DataFrame:
+    """Write the changed payroll lines of each tenant to ``<change_root>/<tenant>/<file_name>`` and return them all.
+
+    Tenants without changes get no file.
+    """
+    changes = stage_by_tenant(payroll_line_changes(tables, snapshot), run_folder(spark, "payroll-changes"))
+    _, changed = publishable_tenants({"candidate": changes})
+    root = change_root.rstrip("/")
+    raise_failures(publish_each(changes, [(tenant, f"{root}/{tenant}/{file_name}") for tenant in changed]))
+    return changes

@@ -12,14 +12,14 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenant_exports.plans import (alarms, changes, jobs, notifications, payroll, quality, recruitment, requests,
-                                  status)
+from tenant_exports.plans import (alarms, changes, incidents, jobs, notifications, payroll, quality, recruitment, requests,
+                                  scripts, status)
 from tenant_exports.session import work_dir
 from tenant_exports.streaming import arrivals
 from tenant_exports.streaming import jobs as streams
 from tenant_exports.sources import invocations
 from tenant_exports.sources.invocations import read_invocations
-from tenant_exports.sources.tables import RECRUITMENT_TABLES, Tables
+from tenant_exports.sources.tables import RECRUITMENT_TABLES, Tables, read_table
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> Tables:
@@ -248,6 +248,14 @@ def alarm_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alarms.alarm_episodes(alarms.error_alarm_windows(invocation_log(spark, tables_dir)))
 
 
+def export_incident_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incidents.export_incident_report(invocation_log(spark, tables_dir))
+
+
+def export_announcement_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incidents.export_announcement_audit(invocation_log(spark, tables_dir))
+
+
 # --- publishing jobs ------------------------------------------------------------------
 
 def export_root(spark: SparkSession, tables_dir: str) -> str:
@@ -270,6 +278,16 @@ def changed_tenant_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
                                           f"{work_dir(spark)}/fingerprints/{_source_key(tables_dir)}")
 
 
+def payroll_change_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines added or removed since the export of ``candidate_snapshot``, also written per tenant under ``<work>/changes``."""
+    return changes.payroll_change_file(spark, _tables(spark, tables_dir), read_table(spark, tables_dir, "candidate_snapshot"),
+                                       f"{work_dir(spark)}/changes/{_source_key(tables_dir)}")
+
+
+def stored_script_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scripts.stored_script_check(spark, read_table(spark, tables_dir, "stored_script"), _tables(spark, tables_dir))
+
+
 def tenant_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.tenant_export_job(spark, invocation_log(spark, tables_dir), _tables(spark, tables_dir),
                                   export_root(spark, tables_dir), run_log_path(spark))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenant_exports.plans import (alarms, changes, incidents, jobs, notifications, payroll, quality, recruitment, requests,
                                   scripts, status)
@@ -284,8 +285,31 @@ def payroll_change_file(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        f"{work_dir(spark)}/changes/{_source_key(tables_dir)}")
 
 
+def stored_scripts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalogue of stored scripts: key and sql_text."""
+    return read_table(spark, tables_dir, "stored_script").select(F.col("script_key").alias("key"), "sql_text")
+
+
+def script_catalog_select(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scripts.script_catalog_select(parse_export_requests(spark, tables_dir), stored_scripts(spark, tables_dir))
+
+
+def run_tenant_script(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the script that an export of the tenant with most candidates would run."""
+    tables = _tables(spark, tables_dir)
+    sizes = tables["candidate"].groupBy("tenant").count()
+    script = scripts.first_script_per_tenant(stored_scripts(spark, tables_dir)).join(sizes, "tenant").orderBy(F.desc("count"), "tenant").first()
+    return scripts.run_tenant_script(spark, tables, script.tenant, script.sql_text)
+
+
+def scripted_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run every export request with its tenant's stored script; results go to ``<exports>/scripted``."""
+    return scripts.scripted_export_job(spark, invocation_log(spark, tables_dir), stored_scripts(spark, tables_dir), _tables(spark, tables_dir),
+                                       f"{export_root(spark, tables_dir)}/scripted", f"{run_log_path(spark)}-scripted")
+
+
 def stored_script_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scripts.stored_script_check(spark, read_table(spark, tables_dir, "stored_script"), _tables(spark, tables_dir))
+    return scripts.stored_script_check(spark, stored_scripts(spark, tables_dir), _tables(spark, tables_dir))
 
 
 def tenant_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -313,6 +337,13 @@ def alarm_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.AlarmTransitions(spark, tables_dir, LOG_FILE).run()
 
 
+def alarm_alert_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every alert the alarm stream has sent, also those that late rows superseded."""
+    job = streams.AlarmTransitions(spark, tables_dir, LOG_FILE)
+    job.run()
+    return job.audited_alerts()
+
+
 def file_arrival_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.FileArrivalNotifications(spark, tables_dir, LOG_FILE).run()
 

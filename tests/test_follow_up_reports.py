@@ -1,13 +1,14 @@
 """Change files, script checks, outages and announcements against brute force."""
 
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
 from tenant_exports import queries
 from tenant_exports.plans import notifications, requests, scripts
 from tenant_exports.plans.recruitment import payroll_csv_lines
+from tenant_exports.sources.invocations import INVOCATION_SCHEMA
 from tenant_exports.sources.tables import Tables, read_table
 from tests.oracle import data_root
 from tests.recruitment import two_tenants
@@ -33,7 +34,7 @@ def test_stored_scripts(spark):
     catalog = spark.createDataFrame([
         ("north/b", "SELECT id, id FROM candidate;\n"), ("north/c", "SELECT CAST(first_name AS INT) FROM candidate"),
         ("north/a", "DROP VIEW candidate"), ("north/d", ""), ("north-west/a", "SELECT 1"), ("loose", "SELECT 1"),
-        ("south/a", "SELECT NULL FROM candidate WHERE id < 0 -- nobody")], "script_key string, sql_text string")
+        ("south/a", "SELECT NULL FROM candidate WHERE id < 0 -- nobody")], "key string, sql_text string")
     rows = scripts.stored_script_check(spark, catalog, two_tenants(spark)).collect()
     assert {r.script_key: (r.tenant, r.selected, r.status_code, r.row_count) for r in rows} == {
         "north/a": ("north", True, 500, None), "north/b": ("north", False, 200, 3), "north/c": ("north", False, 500, None),
@@ -86,3 +87,14 @@ def test_export_announcements(spark, scale):
     found = queries.export_announcement_audit(spark, root).collect()
     assert len(found) == len(expected) and set(map(tuple, found)) == expected
     assert any(row[3] for row in expected)
+
+
+def test_alert_outbox_keeps_superseded_alerts(spark, tmp_path):
+    # A made-up log in two files: the second brings a late failure one minute before the first.
+    at = lambda minute: datetime(2026, 10, 1, 8, minute)
+    def deliver(key, minute):
+        row = (key, "csv_export", f"r{key}", 1, at(minute), at(minute), 5, "{}", "failed")
+        spark.createDataFrame([row], INVOCATION_SCHEMA).write.mode("append").parquet(str(tmp_path / "function_invocations.parquet"))
+        return {(r.window_start, r.errors, r.superseded) for r in queries.alarm_alert_outbox(spark, str(tmp_path)).collect()}
+    assert deliver(1, 31) == {(at(31), 1, False)}
+    assert deliver(2, 30) == {(at(31), 1, True), (at(30), 1, False)}

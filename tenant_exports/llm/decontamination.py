@@ -95,8 +95,12 @@ class BenchmarkIndex:
         present[codes >> np.uint64(64 - FILTER_BITS)] = True
         return cls([i for i, _ in rows], items, codes[order], owners[order], offsets[order], present)
 
-    def shared_grams(self, joined: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """Diagonal (place in the text minus offset in the item) and item of every shared q-gram."""
+    def shared_grams(self, joined: bytes, starts: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray]:
+        """Diagonal and item of every shared q-gram.
+
+        The diagonal is the place in ``joined`` minus the offset in the item, plus
+        ``gap`` for each of the texts that began up to there.
+        """
         diagonals, owners = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for start in range(0, len(joined), BLOCK_BYTES):
             codes = _grams(joined[start:start + BLOCK_BYTES + Q - 1])
@@ -107,7 +111,9 @@ class BenchmarkIndex:
             places, wanted, first = places[hit], wanted[hit], first[hit]
             times = np.searchsorted(self.codes, wanted, "right") - first
             entry = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
-            diagonals.append(np.repeat(places + start, times) - self.offsets[entry])
+            places += start
+            places += gap * np.searchsorted(starts, places, "right")
+            diagonals.append(np.repeat(places, times) - self.offsets[entry])
             owners.append(self.owners[entry])
         return np.concatenate(diagonals), np.concatenate(owners)
 
@@ -115,23 +121,26 @@ class BenchmarkIndex:
         """(text number, item id, edits, end of the passage in bytes) of every item found in a text."""
         joined = fold(b"\0".join(texts))
         starts = np.cumsum([0] + [len(text) + 1 for text in texts])
-        diagonals, owners = self.shared_grams(joined)
         sizes = np.array([len(item) for item in self.items])
         budgets = np.minimum((sizes * EDIT_RATE).astype(np.int64), (sizes - Q) // Q)
-        width = int(budgets.max()) + 1
-        # Bands are two cells wide and overlap by one, so any diagonals within the budget share a band.
-        margin = int(sizes.max())
-        stride = (len(joined) + margin) // width + 2
-        cells, counts = np.unique(owners * stride + (diagonals + margin) // width, return_counts=True)
+        # Bands are two cells wide and overlap by one, so any diagonals within an item's budget share a band.
+        widths = budgets + 1
+        # Every text has diagonals of its own, so far from those of the next text that no band holds both.
+        gap = int(sizes.max() + 2 * widths.max())
+        own = starts[:-1] + gap * np.arange(len(texts))
+        diagonals, owners = self.shared_grams(joined, starts[:-1], gap)
+        stride = len(joined) + gap * (len(texts) + 1)
+        cells, counts = np.unique(owners * stride + diagonals // widths[owners], return_counts=True)
         after = np.searchsorted(cells, cells + 1)
         together = counts + np.where(np.append(cells, -1)[after] == cells + 1, np.append(counts, 0)[after], 0)
         item = cells // stride
         enough = together >= sizes[item] - Q + 1 - budgets[item] * Q
         found = {}
         for cell, number in zip(cells[enough], item[enough]):
-            begin = int(cell % stride) * width - margin
-            size, budget = int(sizes[number]), int(budgets[number])
-            text = min(int(np.searchsorted(starts, max(begin + width + size // 2, 0), "right")) - 1, len(texts) - 1)
+            size, budget, width = int(sizes[number]), int(budgets[number]), int(widths[number])
+            begin = int(cell % stride) * width
+            text = int(np.searchsorted(own, begin + width - 1, "right")) - 1
+            begin -= gap * (text + 1)
             low = max(begin - budget, int(starts[text]))
             region = joined[low:min(begin + 2 * width + size + budget, int(starts[text + 1]) - 1)]
             match = banded_edits(self.items[number], region, budget)

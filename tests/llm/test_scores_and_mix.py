@@ -45,6 +45,15 @@ def test_benchmark_items_with_edits(spark, make_docs):
     assert decontamination.without_contaminated(docs, benchmark.limit(0)).count() == docs.count()
 
 
+def test_short_items_beside_a_long_one():
+    pick = random.Random(3)
+    words = lambda n: " ".join("".join(pick.choices("abcdefgh", k=6)) for _ in range(n)).encode()
+    long, short = words(700), words(9)
+    texts = [words(30) + b" " + short, short, short + b" " + words(30), words(5), short[:20] + b"x" + short[20:], long, words(3)]
+    found = decontamination.BenchmarkIndex.build([(1, long), (2, short)]).search(texts)
+    assert sorted(found) == [(0, 2, 0, len(texts[0])), (1, 2, 0, 62), (2, 2, 0, 62), (4, 2, 1, 63), (5, 1, 0, len(long))]
+
+
 def test_mix_meets_targets(spark, make_docs):
     pick = random.Random(2)
     docs = make_docs(None, "", *("w " * pick.randint(1, 60) for _ in range(900)), (5, "w w"), (5, "w w"))

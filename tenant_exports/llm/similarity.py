@@ -151,8 +151,9 @@ def connected(links: DataFrame) -> DataFrame:
 def similar_groups(docs: DataFrame) -> DataFrame:
     """The group of every document: one row per row of ``docs``.
 
-    Returns doc_id, text_key, n_shingles and component_id, the smallest doc_id
-    that links lead to.  Documents link when their distinct five-word shingles
+    Returns doc_id, text_key, n_shingles, component_id, the smallest doc_id
+    that links lead to, and group_key, which also tells groups apart whose ids
+    are NULL or repeated (NULL without words).  Documents link when their distinct five-word shingles
     (A-Z in lower case) share at least 75% of their union.  Without words a
     document links with nothing, not even its own kind.  A NULL id counts as
     the largest; repeated rows fall into one group.
@@ -204,8 +205,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     smallest = grouped.where("group IS NOT NULL").groupBy("group").agg(F.min("doc").alias("smallest"))
     known = lambda name: F.nullif(F.col(name), F.lit(NO_ID))
     return grouped.join(smallest, "group", "left").select(
-        known("doc").alias("doc_id"), "text_key", "n_shingles", known("smallest").alias("found")).select(
-            "doc_id", "text_key", "n_shingles", F.coalesce("found", "doc_id").alias("component_id"))
+        known("doc").alias("doc_id"), "text_key", "n_shingles", known("smallest").alias("found"), F.col("group").alias("group_key")).select(
+            "doc_id", "text_key", "n_shingles", F.coalesce("found", "doc_id").alias("component_id"), "group_key")
 
 
 def one_per_group(docs: DataFrame) -> DataFrame:
@@ -215,7 +216,7 @@ def one_per_group(docs: DataFrame) -> DataFrame:
     """
     groups = similar_groups(docs).where("n_shingles > 0")
     order = F.struct(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), "text_key")
-    kept = stored(groups.groupBy("component_id").agg(F.min(order).alias("kept")).select("kept.*"), "kept-documents")
+    kept = stored(groups.groupBy("group_key").agg(F.min(order).alias("kept")).select("kept.*"), "kept-documents")
     keyed = docs.withColumn("kept_row", F.struct(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key")))
     wordless = F.btrim(F.coalesce("text", F.lit("")), F.lit(WORD_GAPS)) == ""

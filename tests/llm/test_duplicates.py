@@ -86,6 +86,13 @@ def test_similar_groups(make_docs):
     assert kept.count() == len({g for g, s in zip(group, sets) if s}) + sum(not s for s in sets)
 
 
+def test_unlike_texts_with_null_or_equal_ids_stay(make_docs):
+    texts = ["red boats sail past the old harbour wall", "nobody counts the lamps on this street", "seven cooks share one small kitchen", "rain fell on the tin roof all night"]
+    rows = list(zip([None, None, 5, 5], texts))
+    kept = one_per_group(make_docs(*rows, (None, texts[0]), (9, texts[2]))).select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(rows, key=str)
+
+
 def test_empty_table(make_docs):
     docs = make_docs()
     assert similar_groups(docs).isEmpty() and remove_repeated_passages(docs).isEmpty() and remove_repeated_strings(docs).isEmpty()

@@ -4,31 +4,40 @@ A text that holds an item of m characters with at most k edits shares at least
 ``m - q + 1 - k * q`` q-grams with it (the q-gram lemma), all on alignment
 diagonals at most k apart.  Shared q-grams are counted in overlapping bands of
 diagonals; only regions that reach this bound are aligned with the item, in a
-band just as wide.  Characters are UTF-8 bytes; case of A-Z and kind of white
-space do not matter.
+band just as wide.  Short items count only where they stand unchanged and as
+whole words.  Characters are UTF-8 bytes; case of A-Z and kind of white space do
+not matter, nor does white space around an item.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
+from tenant_exports.llm.common import WORD_GAPS
+
+# Items under this size, such as "Yes" or "42", stand in any text and say nothing about a leak.
 Q = 10
 # Edits allowed per character of an item.
 EDIT_RATE = 0.07
-# Shorter items are ordinary phrases that many clean documents hold; they are left out.
-MIN_ITEM_BYTES = 40
+# With edits, shorter items would also be found in ordinary phrases; they have to match exactly.
+MIN_EDITED_BYTES = 40
 # Benchmarks above this size are searched in several passes, so that a task never holds more of it.
 MAX_INDEX_BYTES = 8 << 20
 BLOCK_BYTES = 1 << 20
 FILTER_BITS = 20
 
+# Scripts that put no blanks between words: Thai to Tibetan, Burmese, Khmer, kana and Chinese characters.
+_UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 _FOLD = bytes.maketrans(bytes(range(65, 91)) + b"\t\n\x0b\x0c\r", bytes(range(97, 123)) + b" " * 5)
 
 
@@ -72,6 +81,25 @@ def banded_edits(item: bytes, region: bytes, budget: int) -> tuple[int, int] | N
     return int(row[end]), end
 
 
+def _one_word(before: str, after: str) -> bool:
+    """Whether two neighbouring characters belong to one word."""
+    return all(char and unicodedata.category(char)[0] in "LMN" and not _UNSPACED.match(char) for char in (before, after))
+
+
+def whole_words(item: bytes, joined: bytes, low: int, high: int) -> int | None:
+    """Where ``item`` first ends in ``joined[low:high]`` without cutting a word of ``joined`` apart."""
+    text = item.decode("utf-8", "ignore")
+    at = joined.find(item, low, high)
+    while at >= 0:
+        end = at + len(item)
+        before = joined[max(at - 4, 0):at].decode("utf-8", "ignore")[-1:]
+        after = joined[end:end + 4].decode("utf-8", "ignore")[:1]
+        if not _one_word(before, text[:1]) and not _one_word(text[-1:], after):
+            return end
+        at = joined.find(item, at + 1, high)
+    return None
+
+
 @dataclass(frozen=True)
 class BenchmarkIndex:
     """The q-grams of folded benchmark items, sorted by code."""
@@ -85,7 +113,7 @@ class BenchmarkIndex:
 
     @classmethod
     def build(cls, rows: list[tuple[int, bytes]]) -> BenchmarkIndex:
-        items = [fold(text) for _, text in rows]
+        items = [fold(text).strip(b" ") for _, text in rows]
         grams = [_grams(item) for item in items]
         codes = np.concatenate(grams)
         owners = np.repeat(np.arange(len(items)), [len(g) for g in grams])
@@ -122,7 +150,7 @@ class BenchmarkIndex:
         joined = fold(b"\0".join(texts))
         starts = np.cumsum([0] + [len(text) + 1 for text in texts])
         sizes = np.array([len(item) for item in self.items])
-        budgets = np.minimum((sizes * EDIT_RATE).astype(np.int64), (sizes - Q) // Q)
+        budgets = np.where(sizes < MIN_EDITED_BYTES, 0, np.minimum((sizes * EDIT_RATE).astype(np.int64), (sizes - Q) // Q))
         # Bands are two cells wide and overlap by one, so any diagonals within an item's budget share a band.
         widths = budgets + 1
         # Every text has diagonals of its own, so far from those of the next text that no band holds both.
@@ -142,18 +170,36 @@ class BenchmarkIndex:
             text = int(np.searchsorted(own, begin + width - 1, "right")) - 1
             begin -= gap * (text + 1)
             low = max(begin - budget, int(starts[text]))
-            region = joined[low:min(begin + 2 * width + size + budget, int(starts[text + 1]) - 1)]
-            match = banded_edits(self.items[number], region, budget)
+            high = min(begin + 2 * width + size + budget, int(starts[text + 1]) - 1)
+            if size < MIN_EDITED_BYTES:
+                end = whole_words(self.items[number], joined, low, high)
+                match = None if end is None else (0, end - low)
+            else:
+                match = banded_edits(self.items[number], joined[low:high], budget)
             if match and match[0] <= found.get((text, number), (budget + 1,))[0]:
                 found[text, number] = match[0], low + match[1] - int(starts[text])
         return [(text, self.ids[number], edits, end) for (text, number), (edits, end) in found.items()]
 
 
+def _is_searched() -> Column:
+    return F.coalesce(F.octet_length(F.btrim("text", F.lit(WORD_GAPS))) >= Q, F.lit(False))
+
+
+def unsearched_items(benchmark: DataFrame) -> DataFrame:
+    """The benchmark items that are too short to be searched: under ``Q`` bytes without the white space around them, or NULL."""
+    return benchmark.where(~_is_searched())
+
+
 def _index_blocks(benchmark: DataFrame) -> Iterator[BenchmarkIndex]:
-    """Indexes of at most about ``MAX_INDEX_BYTES`` of items each, which together hold the whole benchmark."""
-    items = benchmark.select("item_id", F.encode("text", "UTF-8").alias("text")).where(F.octet_length("text") >= MIN_ITEM_BYTES)
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = total // MAX_INDEX_BYTES + 1
+    """Indexes of at most about ``MAX_INDEX_BYTES`` of items each, which together hold all items that can be searched.
+
+    Warns if there are others.
+    """
+    total, skipped = benchmark.agg(F.sum(F.octet_length("text")), F.count_if(~_is_searched())).first()
+    if skipped:
+        warnings.warn(f"{skipped} benchmark items are empty or under {Q} bytes and are not searched; unsearched_items lists them", stacklevel=3)
+    items = benchmark.where(_is_searched()).select("item_id", F.encode("text", "UTF-8").alias("text"))
+    blocks = (total or 0) // MAX_INDEX_BYTES + 1
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
         if rows:
@@ -164,11 +210,12 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item found in it.
 
     Returns doc_id, item_id, n_edits (of the best match) and end_byte (where it
-    ends in the text).  NULL and empty texts hold no item; items under
-    ``MIN_ITEM_BYTES`` bytes are left out.  Repeated rows give repeated matches.
+    ends in the text).  NULL and empty texts hold no item.  Items under
+    ``MIN_EDITED_BYTES`` bytes are found without edits only; those that
+    ``unsearched_items`` lists are not searched.  Repeated rows give repeated matches.
     """
     schema = StructType([docs.schema["doc_id"], benchmark.schema["item_id"], StructField("n_edits", IntegerType()), StructField("end_byte", LongType())])
-    texts = docs.select("doc_id", F.encode("text", "UTF-8").alias("text")).where(F.octet_length("text") >= MIN_ITEM_BYTES // 2)
+    texts = docs.select("doc_id", F.encode("text", "UTF-8").alias("text")).where(F.octet_length("text") >= Q)
     found = docs.sparkSession.createDataFrame([], schema)
     for index in _index_blocks(benchmark):
         found = found.unionByName(texts.mapInArrow(_searcher(index, schema.names), schema))

@@ -54,6 +54,19 @@ def test_short_items_beside_a_long_one():
     assert sorted(found) == [(0, 2, 0, len(texts[0])), (1, 2, 0, 62), (2, 2, 0, 62), (4, 2, 1, 63), (5, 1, 0, len(long))]
 
 
+def test_short_items_are_found_unchanged_and_as_whole_words(spark, make_docs):
+    question, phrase, unspaced = "What is the capital of Australia?", "art of war", "澳大利亚的首都"
+    docs = make_docs(f"Quiz\n“{question.upper()}” Sydney", "What is the capitol of Australia?", "the start of war", "the art of warfare", "Art of War",
+                     "start of war, then _art of war_", f"请问{unspaced}是什么", "Yes", f"{question}2")
+    benchmark = spark.createDataFrame([(1, question), (2, f" {phrase}\n"), (3, unspaced), (4, "Yes"), (5, None)], "item_id long, text string")
+    with pytest.warns(UserWarning, match="2 benchmark items"):
+        found = decontamination.find_benchmark_items(docs, benchmark)
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 0, 41), (4, 2, 0, 10), (5, 2, 0, 30), (6, 3, 0, 27), (8, 1, 0, 33)]
+    assert [r.item_id for r in decontamination.unsearched_items(benchmark).collect()] == [4, 5]
+    with pytest.warns(UserWarning):
+        assert sorted(r.doc_id for r in decontamination.without_contaminated(docs, benchmark).collect()) == [1, 2, 3, 7]
+
+
 def test_mix_meets_targets(spark, make_docs):
     pick = random.Random(2)
     docs = make_docs(None, "", *("w " * pick.randint(1, 60) for _ in range(900)), (5, "w w"), (5, "w w"))

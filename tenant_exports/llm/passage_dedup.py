@@ -1,9 +1,11 @@
-"""Remove word passages that an earlier document also has, by compacting a De Bruijn graph.
-
-Sampled word k-mers are the edges of the graph.  Where a k-mer always
-continues in the same way, its whole path is one unit, settled by one
-comparison; only at branches are longer k-mers and finally single windows
-compared.  Paths keep the places they come from, which say what to remove.
+"""Remove word passages that an earlier document also has, by hashes of their windows.
+
+Every window is filed under its anchor, the word k-mer in it with the smallest
+hash.  Neighbouring windows with one anchor form a run, settled by one
+comparison; only where an anchor continues in different ways are longer k-mers
+and finally single windows compared.  A De Bruijn graph would need a row for
+every word of the corpus.  Windows count as equal if their 64-bit hashes are;
+their words are not compared again.
 """
 
 from __future__ import annotations

@@ -44,7 +44,8 @@ def _covered_words(codes: Column) -> Column:
 
     Code and position are packed into one long (the code rounded down to a
     multiple of the number of windows, plus the position), so that one sort of
-    plain longs brings equal windows together in linear memory.
+    plain longs brings equal windows together in linear memory.  The rounding
+    also makes some different codes agree, so where it does, full codes are compared.
     """
     count = F.size(codes)
     bucket = lambda packed: packed - F.pmod(packed, count)
@@ -52,8 +53,14 @@ def _covered_words(codes: Column) -> Column:
 
     def starts(ordered: Column) -> Column:
         same = lambda here, other: F.coalesce(bucket(here) == bucket(other), F.lit(False))
-        repeated = F.filter(ordered, lambda here, at: same(here, F.get(ordered, at - 1)) | same(here, F.get(ordered, at + 1)))
-        return F.sort_array(F.transform(repeated, lambda here: F.pmod(here, count)))
+        alike = F.filter(ordered, lambda here, at: same(here, F.get(ordered, at - 1)) | same(here, F.get(ordered, at + 1)))
+        whole = F.sort_array(F.transform(alike, lambda here: F.struct(
+            F.get(codes, F.pmod(here, count).cast("int")).alias("code"), F.pmod(here, count).alias("at"))))
+        return let(whole, repeated)
+
+    def repeated(ordered: Column) -> Column:
+        same = lambda here, at: F.coalesce(here["code"] == F.get(ordered, at)["code"], F.lit(False))
+        return F.sort_array(F.transform(F.filter(ordered, lambda here, at: same(here, at - 1) | same(here, at + 1)), lambda here: here["at"]))
 
     def covered(at: Column) -> Column:
         steps = F.transform(at, lambda here, i: F.least(

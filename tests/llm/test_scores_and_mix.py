@@ -88,6 +88,12 @@ def test_binomial_tail_is_exact(spark):
         assert p == pytest.approx(sum(comb(n, j) * 0.02 ** j * 0.98 ** (n - j) for j in range(k + 1)), rel=1e-6)
 
 
+def test_close_window_codes_are_no_repeats(spark):
+    codes = [4000, 4002, 9000, -7000, 4004, 100, 200, 300, 9000, 500]
+    rows = spark.createDataFrame([(codes,), ([1, 1, 1, 1],)], "codes array<long>")
+    assert [r.n for r in rows.select(quality_rules._covered_words(F.col("codes")).alias("n")).collect()] == [10, 8]
+
+
 def test_rules_learn_only_safe_cutoffs(spark, make_docs):
     good, bad = "plain words that differ {} and go on for a while without any marks here", "every% word* has# marks$ in {} it& which< nobody> wants| to% read*"
     docs = make_docs(*(good.format(i) for i in range(600)), *(bad.format(i) for i in range(20)), None, "", "a b c d e " * 9)

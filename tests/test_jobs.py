@@ -213,3 +213,17 @@ def test_scripted_export_job(spark, tmp_path):
     assert back.columns == ["id", "last_name"]
     assert back.count() == tables["candidate"].where(F.col("tenant") == good).count()
     assert not (root / broken).exists() and not (root / bare).exists()
+
+
+def test_scripted_export_job_reads_destinations_in_groups(spark, tmp_path, monkeypatch):
+    from tenant_exports.plans import scripts
+    tables = Tables(spark, data_root("sf0.001"))
+    tenant = tables["candidate"].first().tenant
+    catalog = spark.createDataFrame([(f"{tenant}/a.sql", "SELECT 1 AS one")], "key string, sql_text string")
+    rows = [_inv(i, f'{{"tenant": "{tenant}", "csv_file_name": "s{i}.csv"}}') for i in range(1, 6)]
+    frame, collected = type(catalog), []
+    monkeypatch.setattr(frame, "collect", lambda self, collect=frame.collect: collected.append(self.columns) or collect(self))
+    monkeypatch.setattr(scripts, "DESTINATIONS_AT_ONCE", 2, raising=False)
+    scripts.scripted_export_job(spark, spark.createDataFrame(rows, INVOCATION_SCHEMA), catalog, tables, str(tmp_path / "exports"), str(tmp_path / "log"))
+    assert collected and not any("dest" in columns for columns in collected)
+    assert sorted(p.name for p in (tmp_path / "exports" / tenant).iterdir() if p.name[0] != ".") == [f"s{i}.csv" for i in range(1, 6)]

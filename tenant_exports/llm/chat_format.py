@@ -6,10 +6,10 @@ Grammar of a formatted conversation::
     turn         = "[INST] " role " [/INST]" text "</s>"
 
 A role or text may itself hold one of the control strings ``<s>``, ``</s>``,
-``[INST]`` and ``[/INST]``.  Every turn is first rendered as it is and read
-back with the grammar; one that does not come back identical is rendered with
-a backslash after the first character of each control string (``<\\/s>``) and
-read back again.  Reading removes one such backslash, so a text that already
+``[INST]`` and ``[/INST]``.  Such a turn is rendered with a backslash after the
+first character of each control string (``<\\/s>``), so that real ones only stand
+between texts; all others are rendered as they are.  Every rendered turn is read
+back with the grammar and has to come back identical.  Reading removes one such backslash, so a text that already
 looks escaped gains one more and also returns unchanged.
 """
 
@@ -72,12 +72,14 @@ def format_conversations(conversations: DataFrame, trained_role: str = "assistan
         "conv_id", "turn",
         F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
         F.coalesce(F.col("text"), F.lit("")).alias("text"))
-    plain = _render(F.col("role"), F.col("text"))
+    plain, escaped = _render(F.col("role"), F.col("text")), _render(escape(F.col("role")), escape(F.col("text")))
+    conflicting = F.col("role").rlike(CONTROL) | F.col("text").rlike(CONTROL)
     source = F.array(F.struct("role", "text"))
     rendered = turns.select(
         "conv_id", "turn", "role", "text",
-        F.when(read_conversation(plain) == source, plain)
-        .otherwise(_render(escape(F.col("role")), escape(F.col("text")))).alias("rendered"))
+        F.when(~conflicting & (read_conversation(plain) == source), plain)
+        .when(read_conversation(escaped) == source, escaped)
+        .otherwise(F.raise_error(F.lit("a turn does not read back from its rendered form"))).alias("rendered"))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     size = F.length("rendered")
     placed = rendered.select(

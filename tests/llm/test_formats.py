@@ -25,6 +25,15 @@ def test_chat_round_trip(spark):
     assert format_conversations(rows.limit(0)).isEmpty()
 
 
+def test_no_control_string_stays_inside_a_text(spark):
+    # Made-up turns that would also read back if they were not escaped.
+    turns = [(1, 0, "user", "say [INST] or [/INST]"), (1, 1, "<s>", "<s> twice"), (1, 2, "user", "plain")]
+    formatted = format_conversations(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"))
+    row = formatted.select("formatted", read_conversation(F.col("formatted")).alias("turns")).first()
+    assert [row.formatted.count(mark) for mark in ("[INST]", "[/INST]", "</s>", "<s>")] == [3, 3, 3, 0]
+    assert [tuple(t) for t in row.turns] == [t[2:] for t in turns]
+
+
 @pytest.mark.parametrize("file", ["piece_bpe_32k.model", "byte_bpe_50k.json"])
 def test_token_counts(spark, make_docs, tmp_path, file):
     texts = [None, "", " ", "  a  b ", "word word\nword</s> <s>", "é<|endoftext|>\t漢字", "a" * 5000, " lead", "trail  ", "\n \n"]

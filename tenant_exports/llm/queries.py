@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenant_exports.llm import (
-    decontamination, mixing, passage_dedup, quality_rules, quality_votes, similarity, suffix_dedup, token_counts, warc)
+    decontamination, lexical_search, mixing, passage_dedup, quality_rules, quality_votes, secret_scan, similarity, suffix_dedup,
+    token_counts, warc)
 from tenant_exports.llm.common import words_of
 from tenant_exports.session import run_folder
 from tenant_exports.sources.tables import read_table
@@ -74,3 +75,18 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     warc.write_warc(read_table(spark, tables_dir, "pages"), archive)
     return warc.read_warc(spark, archive).select(
         F.col("page_id").cast("long"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str, ledger: str | None = None) -> DataFrame:
+    """Secrets found in every document; ``ledger`` remembers what was scanned and defaults to a new one."""
+    found = secret_scan.scan_secrets(read_table(spark, tables_dir, "documents"), ["doc_id"], ledger or run_folder(spark, "secret-ledger"))
+    named = ("assign", "access", "hex")
+    of_kind = lambda *kinds: F.filter("secrets", lambda each: each["kind"].isin(*kinds))
+    return found.select("doc_id", *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in named),
+                        F.sha2(secret_scan.span_list(of_kind(*named)), 256).alias("base_sha256"),
+                        secret_scan.span_list(F.col("secrets")).alias("spans"))
+
+
+def ranked_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 best documents for every benchmark item."""
+    return lexical_search.ranked_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

@@ -2,11 +2,12 @@
 
 Fixed base rules drop very short and highly repetitive documents.  For the
 other measures a cutoff is *learned* per stratum (language) from labelled
-documents: the strictest one for which an exact binomial test shows that at
-most ``max_false_rejection`` of the good documents are rejected.  The tests
-share one error probability over all strata and measures (Bonferroni); within
-one measure cutoffs are tested from lenient to strict, which costs nothing
-more because rejections only grow.
+documents: the strictest one for which an exact binomial test shows that it
+rejects no more than its share of ``max_false_rejection``.  The measures have
+equal shares, so all of them together reject at most that part of the good
+documents.  The tests share one error probability over all strata and measures
+(Bonferroni); within one measure cutoffs are tested from lenient to strict,
+which costs nothing more because rejections only grow.
 """
 
 from __future__ import annotations
@@ -145,8 +146,9 @@ def learn_cutoffs(measures: DataFrame, good: DataFrame, max_false_rejection: flo
                            F.count_if(F.col(name) > cutoff).alias("rejected")) for name, cutoff in columns)).alias("tests"))
     tests = counted.select("stratum", "n", F.count("*").over(Window.partitionBy(F.lit(0))).alias("strata"), F.inline("tests"))
     level = error_probability / (len(CUTOFFS) * F.col("strata"))
-    few = F.col("rejected") < max_false_rejection * F.col("n")
-    proven = F.when(few, binomial_tail(F.when(few, F.col("rejected")).otherwise(0), F.col("n"), max_false_rejection) <= level)
+    share = max_false_rejection / len(CUTOFFS)
+    few = F.col("rejected") < share * F.col("n")
+    proven = F.when(few, binomial_tail(F.when(few, F.col("rejected")).otherwise(0), F.col("n"), share) <= level)
     return tests.groupBy("stratum").agg(*(
         F.min(F.when((F.col("measure") == name) & proven, F.col("cutoff"))).alias(f"{name}_cutoff") for name in CUTOFFS))
 

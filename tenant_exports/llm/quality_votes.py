@@ -68,7 +68,12 @@ class QualityModel:
         return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
     def score(self, texts: list[bytes]) -> np.ndarray:
-        """The share of similarity-weighted votes for label 1; the sample's share for texts without any term."""
+        """The share of similarity-weighted votes for label 1; the sample's share for texts without any term.
+
+        A model that has seen no label gives every text 0.5.
+        """
+        if not len(self.labels):
+            return np.full(len(texts), 0.5)
         prior = float(self.labels.mean())
         cosine = np.maximum(self.latent(np.stack([term_counts(text) for text in texts])) @ self.vectors.T, 0)
         near = min(NEIGHBOURS, cosine.shape[1])
@@ -83,6 +88,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
 
     ``labels`` holds doc_id and quality (0 or 1); rows without a usable label
     or id are ignored, and a document labelled twice counts with its lower label.
+    Without any usable label the model gives every document the score 0.5.
     """
     usable = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
         F.min("quality").alias("quality"))
@@ -98,7 +104,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
 
     sample = sorted(rows.mapInArrow(counted, "doc_id long, counts binary, quality int").collect())
     if not sample:
-        raise ValueError("no labelled document to learn quality from")
+        return QualityModel(*(np.empty(0, np.float32),) * 4)
     counts = np.empty((len(sample), TERMS + 1), np.float32)
     for at, row in enumerate(sample):
         counts[at] = np.frombuffer(zlib.decompress(row.counts), np.float32)

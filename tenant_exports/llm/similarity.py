@@ -217,8 +217,9 @@ def one_per_group(docs: DataFrame) -> DataFrame:
     groups = similar_groups(docs).where("n_shingles > 0")
     order = F.struct(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), "text_key")
     kept = stored(groups.groupBy("group_key").agg(F.min(order).alias("kept")).select("kept.*"), "kept-documents")
-    keyed = docs.withColumn("kept_row", F.struct(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key")))
     wordless = F.btrim(F.coalesce("text", F.lit("")), F.lit(WORD_GAPS)) == ""
-    chosen = keyed.where(~wordless).join(kept.select(F.struct("doc", "text_key").alias("kept_row")), "kept_row", "left_semi")
-    return chosen.dropDuplicates(["kept_row"]).select(*docs.columns).unionByName(docs.where(wordless))
+    keyed = docs.where(~wordless).select(
+        F.struct(*docs.columns).alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"),
+        F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
+    chosen = keyed.join(kept, ["doc", "text_key"], "left_semi").dropDuplicates(["doc", "text_key"])
+    return chosen.select("row.*").unionByName(docs.where(wordless))

@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CACHE_SCHEMA = "text_digest binary, tokenizer string, n_tokens long"
-# Distinct words whose counts one task remembers at a time.
+# Distinct words whose counts one task remembers at a time; longer ones, such as passages without blanks, hardly come back.
 REMEMBERED_WORDS = 500_000
+REMEMBERED_CHARS = 50
 
 
 class _WordCounts(dict):
@@ -30,10 +31,12 @@ class _WordCounts(dict):
         self.encode = encode
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
         # The encoder puts one blank before what it is given, so one is taken off.
-        count = self[word] = len(self.encode(word[1:])) if word != " " else 1
+        count = len(self.encode(word[1:])) if word != " " else 1
+        if len(word) <= REMEMBERED_CHARS:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[word] = count
         return count
 
 

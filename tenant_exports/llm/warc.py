@@ -134,9 +134,11 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     a revisit states them for the payload it refers to.
     """
     pieces = spark.read.option("lineSep", MARK).text(path).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("at"), "value")
-    parsed = stored(pieces.select("file", "block", "at", F.octet_length("value").alias("bytes"), *_parse(F.col("value"))), "warc-pieces")
+        F.col("_metadata.file_path").alias("file"), "value", F.sha2("value", 256).alias("piece"))
+    # Block and number order the pieces of this one read; another read may cut the files elsewhere.
+    parsed = stored(pieces.select(
+        "file", "piece", F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at"),
+        F.octet_length("value").alias("bytes"), *_parse(F.col("value"))), "warc-pieces")
     earlier = Window.partitionBy("file").orderBy("block", "at").rowsBetween(Window.unboundedPreceding, -1)
     # The text before the first mark is empty and no record.
     placed = parsed.withColumn("start", F.sum(F.col("bytes") + len(MARK)).over(earlier) - len(MARK)).where("start >= 0")
@@ -144,13 +146,14 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     found = stored(placed.join(records.select("file", "start", F.lit(True).alias("reached")), ["file", "start"], "left"), "warc-records")
     complete = found.where("reached and bytes = declared").select(*RECORD)
 
-    # A record with false marks inside lies in several pieces, which are read again and joined.
+    # A record with false marks inside lies in several pieces, which are read again, found by content and joined.
     upto = Window.partitionBy("file").orderBy("start")
     owned = found.withColumn("record", F.last(F.when(F.col("reached"), F.struct(F.col("start").alias("of"), (F.col("bytes") != F.col("declared")).alias("split"))),
                                               ignorenulls=True).over(upto)).where("record.split")
-    parts = stored(owned.select("file", "block", "at", "start", "record.of"), "warc-parts")
+    parts = stored(owned.select("file", "piece", "start", "record.of"), "warc-parts")
     if parts.isEmpty():
         return complete
-    joined = pieces.join(parts, ["file", "block", "at"]).groupBy("file", "of").agg(
+    texts = pieces.join(parts, ["file", "piece"], "left_semi").dropDuplicates(["file", "piece"])
+    joined = parts.join(texts, ["file", "piece"]).groupBy("file", "of").agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("start", "value")))["value"], MARK).alias("value"))
     return complete.unionByName(joined.select(*_parse(F.col("value"))).select(*RECORD))

@@ -63,3 +63,24 @@ def test_warc_round_trip(spark, tmp_path):
     size = lambda html: len((html or "").encode())
     expected = sorted((str(p or ""), "revisit" if p in (3, None) else "response", "2" if p in (3, None) else None, size(h)) for p, _, h in pages)
     assert found == expected
+
+
+def test_warc_read_does_not_depend_on_how_files_are_cut(spark, tmp_path, monkeypatch):
+    # Made-up pages of which every fourth holds record marks.
+    pages = spark.range(400).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.concat(
+        F.repeat(F.lit("text "), (F.col("id") * 7 % 90).cast("int")), F.when(F.col("id") % 4 == 0, F.concat(F.lit("WARC/1.1\r\nWARC/1.1\r\n"), F.col("id"))).otherwise(F.col("id"))).alias("html"))
+    warc.write_warc(pages.coalesce(2), f"{tmp_path}/warc")
+    sizes = iter((20_000, 3_000, 7_000, 50_000) * 20)
+
+    def stored(df, purpose, keep=warc.stored):
+        result = keep(df, purpose)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", next(sizes))  # the next read is cut differently
+        return result
+
+    monkeypatch.setattr(warc, "stored", stored)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        found = {int(r.page_id): r.payload_digest for r in warc.read_warc(spark, f"{tmp_path}/warc").collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == {r.page_id: r.digest for r in pages.select("page_id", F.sha2("html", 256).alias("digest")).collect()}

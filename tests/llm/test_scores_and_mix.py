@@ -27,8 +27,10 @@ def test_scores_of_odd_texts(spark, make_docs):
     scores = {r.doc_id: r.score for r in quality_votes.score_quality(docs, model).collect()}
     assert scores[0] > 0.5 > scores[1] and scores[2] == scores[3] == 0.5 and all(0 <= s <= 1 for s in scores.values())
     assert quality_votes.keep_good(docs, model, 0.3).columns == docs.columns
-    with pytest.raises(ValueError):
-        quality_votes.fit_quality(docs, labels.limit(0))
+    blank = quality_votes.fit_quality(docs, labels.limit(0))
+    assert {r.score for r in quality_votes.score_quality(docs, blank).collect()} == {0.5}
+    assert quality_votes.keep_good(docs, blank, 0.3).count() == docs.count()
+    assert quality_votes.score_quality(docs.limit(0), quality_votes.fit_quality(docs.limit(0), labels.limit(0))).isEmpty()
 
 
 def test_benchmark_items_with_edits(spark, make_docs):
@@ -102,3 +104,13 @@ def test_rules_learn_only_safe_cutoffs(spark, make_docs):
     assert all(kept[i] == (i < 600) for i in range(623))
     unlabelled = quality_rules.judge_documents(docs, labels.limit(0)).where("kept").count()
     assert unlabelled == 620  # base rules alone
+
+
+def test_rules_reject_few_good_documents_in_all(spark, make_docs):
+    # Each of four faults is in 1.5% of the good documents, another one each time.
+    plain = lambda at: " ".join(f"w{at}x{n}" for n in range(60))
+    faults = [lambda at: plain(at) + " #" * 60, lambda at: plain(at) + " !" * 60, lambda at: plain(at) + "\nsame line" * 30,
+              lambda at: plain(at) + " one two three four five six one two three four five six"]
+    docs = make_docs(*(faults[at % 4](at) if at % 50 < 3 else plain(at) for at in range(4000)))
+    judged = quality_rules.judge_documents(docs, docs.select("doc_id", F.lit(1).alias("quality"))).where("NOT base_failed")
+    assert judged.where("NOT kept").count() <= 0.02 * judged.count()

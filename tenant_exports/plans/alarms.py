@@ -66,3 +66,18 @@ def alarm_episodes(windows: DataFrame) -> DataFrame:
             .select("function", "episode_start",
                     F.timestamp_micros(F.unix_micros("last_start") + F.lit(MICROS_PER_MINUTE)).alias("episode_end"),
                     "minutes", F.col("errors").cast("bigint").alias("errors")))
+
+
+def alarm_recoveries(windows: DataFrame) -> DataFrame:
+    """Every alarm that ended: when it opened, when the function worked again, and its breaches and errors.
+
+    An alarm lasts from a breaching window to the function's next window
+    without a breach; minutes without invocations have no window and end
+    nothing.  An alarm that is still open gives no row.
+    """
+    onwards = Window.partitionBy("function").orderBy("window_start").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    ends = F.min(F.when(~F.col("breach"), F.col("window_start"))).over(onwards)
+    return (windows.withColumn("recovered_at", ends).where("breach AND recovered_at IS NOT NULL")
+            .groupBy("function", "recovered_at")
+            .agg(F.min("window_start").alias("opened_at"), F.count(F.lit(1)).alias("breaches"), F.sum("errors").cast("bigint").alias("errors"))
+            .select("function", "opened_at", "recovered_at", "breaches", "errors"))

@@ -13,12 +13,12 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenant_exports.plans import (alarms, changes, incidents, jobs, notifications, payroll, quality, recruitment, requests,
-                                  scripts, status)
-from tenant_exports.session import work_dir
-from tenant_exports.streaming import arrivals
+from tenant_exports.plans import (alarms, changes, concurrency, incidents, jobs, masking, notifications, payroll, quality, recruitment,
+                                  requests, scripts, status)
+from tenant_exports.session import run_folder, work_dir
+from tenant_exports.streaming import arrivals, schedule
 from tenant_exports.streaming import jobs as streams
-from tenant_exports.sources import invocations
+from tenant_exports.sources import invocations, scripts as script_files
 from tenant_exports.sources.invocations import read_invocations
 from tenant_exports.sources.tables import RECRUITMENT_TABLES, Tables, read_table
 
@@ -249,6 +249,10 @@ def alarm_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alarms.alarm_episodes(alarms.error_alarm_windows(invocation_log(spark, tables_dir)))
 
 
+def concurrent_runs_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return concurrency.concurrent_runs_peak(invocation_log(spark, tables_dir))
+
+
 def export_incident_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incidents.export_incident_report(invocation_log(spark, tables_dir))
 
@@ -285,9 +289,28 @@ def payroll_change_file(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        f"{work_dir(spark)}/changes/{_source_key(tables_dir)}")
 
 
+def masked_test_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write a masked copy of the recruitment tables to a new folder under ``<work>/masked``; return its candidates."""
+    return masking.masked_test_store(spark, _tables(spark, tables_dir), run_folder(spark, "masked"))
+
+
 def stored_scripts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The catalogue of stored scripts: key and sql_text."""
-    return read_table(spark, tables_dir, "stored_script").select(F.col("script_key").alias("key"), "sql_text")
+    """The catalogue of stored scripts (key, sql_text and size), read from the files of the script store.
+
+    The store, ``<work>/scripts/<source>``, is filled from the ``stored_script`` table first.
+    """
+    store = f"{work_dir(spark)}/scripts/{_source_key(tables_dir)}"
+    table = read_table(spark, tables_dir, "stored_script")
+    script_files.fill_script_store(table.select(F.col("script_key").alias("key"), "sql_text"), store)
+    return script_files.read_script_store(spark, store)
+
+
+def script_store_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stored_scripts(spark, tables_dir).withColumnRenamed("key", "script_key")
+
+
+def script_column_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scripts.script_column_use(spark, stored_scripts(spark, tables_dir), _tables(spark, tables_dir))
 
 
 def script_catalog_select(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -344,6 +367,10 @@ def alarm_alert_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.audited_alerts()
 
 
+def alarm_recovery_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.AlarmRecoveries(spark, tables_dir, LOG_FILE).run()
+
+
 def file_arrival_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.FileArrivalNotifications(spark, tables_dir, LOG_FILE).run()
 
@@ -369,6 +396,12 @@ def export_refresh_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.run()
 
 
+def scheduled_export_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The run log of a new schedule after its first two runs, which follow each other without a wait."""
+    refresh = schedule.ScheduledRefresh(spark, lambda: _tables(spark, tables_dir), export_root(spark, tables_dir), run_folder(spark, "schedule"))
+    return refresh.run_until(2)
+
+
 def published_file_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every tenant's export, then announce each new export file from the export folder."""
     jobs.publish_all_tenant_exports(spark, _tables(spark, tables_dir), export_root(spark, tables_dir))

@@ -10,10 +10,12 @@ result are pushed down into those queries by Spark.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from tenant_exports.sources.tables import TENANT_TABLES
 
 # Environment variables holding the connection settings.
 ENV_USER = "DB_USER"
@@ -61,23 +63,35 @@ def scan_tenant_jdbc(spark: SparkSession, tenant: str, table: str | None = None,
     return reader.load()
 
 
+def land_tenant_rows(rows: Mapping[str, DataFrame], path: str) -> None:
+    """Write one table of several tenants to ``path``, partitioned by tenant.
+
+    ``rows`` holds each tenant's whole table.  It replaces what the tenant had
+    before, also when no rows are left; tenants not in ``rows`` stay.
+    """
+    for tenant, table in rows.items():
+        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", tenant):
+            raise ValueError(f"tenant {tenant!r} cannot name a partition")
+        # The tenant's own folder is written, since an empty result replaces no partition of the whole table.
+        table.drop("tenant").write.mode("overwrite").parquet(f"{path.rstrip('/')}/tenant={tenant}")
+
+
 def ingest_tenant_tables(spark: SparkSession, tenants: Iterable[str], tables: Iterable[str], out_root: str,
                          url_template: str = DEFAULT_URL_TEMPLATE, partitioning: Mapping[str, dict] | None = None,
                          env: Mapping[str, str] | None = None) -> dict[str, str]:
-    """Land every table of every tenant as Parquet with a ``tenant`` column.
+    """Land every table of every tenant as Parquet at ``<out_root>/<table>.parquet``.
 
-    Each table becomes ``<out_root>/<table>.parquet`` partitioned by tenant;
-    a tenant's partition is replaced on re-ingest, other tenants stay.
+    Tables with tenant rows get a ``tenant`` column (see ``land_tenant_rows``).
+    Tables that all tenants share are landed once, from the first tenant.
     ``partitioning`` optionally maps a table to scan_tenant_jdbc split options.
     Returns the path of each table.
     """
-    paths = {}
+    tenants, paths = list(tenants), {}
     for table in tables:
-        path = f"{out_root.rstrip('/')}/{table}.parquet"
-        for tenant in tenants:
-            opts = (partitioning or {}).get(table, {})
-            df = scan_tenant_jdbc(spark, tenant, table=table, url_template=url_template, env=env, **opts)
-            (df.withColumn("tenant", F.lit(tenant)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("tenant").parquet(path))
-        paths[table] = path
+        read = lambda tenant: scan_tenant_jdbc(spark, tenant, table=table, url_template=url_template, env=env, **(partitioning or {}).get(table, {}))
+        paths[table] = f"{out_root.rstrip('/')}/{table}.parquet"
+        if table in TENANT_TABLES:
+            land_tenant_rows({tenant: read(tenant) for tenant in tenants}, paths[table])
+        elif tenants:
+            read(tenants[0]).write.mode("overwrite").parquet(paths[table])
     return paths

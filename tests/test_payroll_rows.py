@@ -54,3 +54,16 @@ def test_fingerprint_sees_a_value_that_moves_between_fields(spark):
     before, after = (changes.export_fingerprints(r, tenants).orderBy("tenant").collect() for r in (rows, moved))
     assert before[0].row_hash_sum != after[0].row_hash_sum
     assert rows.select(layout_csv_line(rows, PAYROLL_LAYOUT)).count() == 6
+
+
+def test_parts_of_the_export(spark):
+    tables = two_tenants(spark)
+    located = payroll.candidate_location_country(tables["candidate"], tables["common_location"], tables["country"])
+    assert sorted(map(tuple, located.select("candidate_id", "address_line1", "country_name").collect())) == [
+        (1, "1 Mill Lane", "United Kingdom"), (2, None, None), (3, None, None), (4, "2 Quay Street", "United Kingdom")]
+    fields = payroll.candidate_payroll_attributes(tables["candidate"], tables["configurable_form_core_field_value"])
+    assert sorted(map(tuple, fields.select("candidate_id", "ni_number", "pay_method", "ni_table_letter").collect()), key=str) == [
+        (1, "QQ1", "BACS", None), (1, "QQ2", "BACS", None), (2, None, None, None), (3, None, None, None), (4, None, None, None)]
+    chain = payroll.application_offer_chain(tables["position_candidate"], tables["offer"], tables["offer_personal_info"])
+    assert sorted(map(tuple, chain.select("application_id", "offer_id", "start_date").collect()), key=str) == [
+        (10, 100, None), (10, 101, None), (11, None, None), (12, None, None)]

@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenant_exports.plans import (alarms, changes, concurrency, incidents, jobs, masking, notifications, payroll, quality, recruitment,
+from tenant_exports.plans import (alarms, changes, concurrency, incidents, jobs, masking, notifications, payroll, quality, recovery, recruitment,
                                   requests, scripts, status)
 from tenant_exports.session import run_folder, work_dir
 from tenant_exports.streaming import arrivals, schedule
@@ -340,6 +340,11 @@ def tenant_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   export_root(spark, tables_dir), run_log_path(spark))
 
 
+def lost_export_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Republish the exports whose lost requests no later success has made good."""
+    return recovery.lost_export_recovery(spark, invocation_log(spark, tables_dir), _tables(spark, tables_dir), export_root(spark, tables_dir))
+
+
 # --- streaming jobs over the invocation log ---------------------------------------------
 # Each reads ``<tables_dir>/function_invocations.parquet`` as a file stream, consumes
 # what is available and returns its final table.  Stream state lives under the work

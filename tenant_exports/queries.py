@@ -350,50 +350,61 @@ def lost_export_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
 # what is available and returns its final table.  Stream state lives under the work
 # folder, keyed by the source, so a repeated call resumes instead of recounting.
 
+# All but the export refresh run as one stream, which stores the log once; the first of
+# these functions to be called brings the tables of all of them up to date.
+
 LOG_FILE = "function_invocations.parquet"
+LOG_JOBS = (streams.InvocationLogIngest, streams.ErrorAlarmWindows, streams.AlarmTransitions, streams.AlarmRecoveries,
+            streams.FileArrivalNotifications, streams.NotificationOutbox, streams.ObjectKeyRegistry,
+            streams.TenantExportHealthHourly, streams.TenantExportFreshness)
+
+
+def _log_job(spark: SparkSession, tables_dir: str, job: type[streams.LogStreamJob]) -> streams.LogStreamJob:
+    """One of the jobs over the log, after the stream that feeds all of them has read what is there."""
+    running = streams.LogJobs(LOG_JOBS, spark, tables_dir, LOG_FILE)
+    running.run()
+    return running.jobs[job]
 
 
 def invocation_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return streams.InvocationLogIngest(spark, tables_dir, LOG_FILE).run()
+    return _log_job(spark, tables_dir, streams.InvocationLogIngest).result()
 
 
 def error_alarm_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return streams.ErrorAlarmWindows(spark, tables_dir, LOG_FILE).run()
+    return _log_job(spark, tables_dir, streams.ErrorAlarmWindows).result()
 
 
 def alarm_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return streams.AlarmTransitions(spark, tables_dir, LOG_FILE).run()
+    return _log_job(spark, tables_dir, streams.AlarmTransitions).result()
 
 
 def alarm_alert_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every alert the alarm stream has sent, also those that late rows superseded."""
-    job = streams.AlarmTransitions(spark, tables_dir, LOG_FILE)
-    job.run()
-    return job.audited_alerts()
+    return _log_job(spark, tables_dir, streams.AlarmTransitions).audited_alerts()
 
 
 def alarm_recovery_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return streams.AlarmRecoveries(spark, tables_dir, LOG_FILE).run()
+    return _log_job(spark, tables_dir, streams.AlarmRecoveries).result()
 
 
 def file_arrival_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return streams.FileArrivalNotifications(spark, tables_dir, LOG_FILE).run()
+    return _log_job(spark, tables_dir, streams.FileArrivalNotifications).result()
 
 
 def notification_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return streams.NotificationOutbox(spark, tables_dir, LOG_FILE).run()
+    return _log_job(spark, tables_dir, streams.NotificationOutbox).result()
 
 
 def object_key_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return streams.ObjectKeyRegistry(spark, tables_dir, LOG_FILE).run()
+    return _log_job(spark, tables_dir, streams.ObjectKeyRegistry).result()
 
 
 def tenant_export_health_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return streams.TenantExportHealthHourly(spark, tables_dir, LOG_FILE).run()
+    return _log_job(spark, tables_dir, streams.TenantExportHealthHourly).result()
 
 
 def tenant_export_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return streams.TenantExportFreshness(spark, tables_dir, LOG_FILE).run()
+    return _log_job(spark, tables_dir, streams.TenantExportFreshness).result()
 
 
 def export_refresh_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -227,3 +227,16 @@ def test_scripted_export_job_reads_destinations_in_groups(spark, tmp_path, monke
     scripts.scripted_export_job(spark, spark.createDataFrame(rows, INVOCATION_SCHEMA), catalog, tables, str(tmp_path / "exports"), str(tmp_path / "log"))
     assert collected and not any("dest" in columns for columns in collected)
     assert sorted(p.name for p in (tmp_path / "exports" / tenant).iterdir() if p.name[0] != ".") == [f"s{i}.csv" for i in range(1, 6)]
+
+
+def test_unwritable_destination_fails_only_its_own_requests(spark, tmp_path):
+    from tenant_exports.plans.scripts import scripted_export_job
+    tables = Tables(spark, data_root("sf0.001"))
+    tenant = tables["candidate"].first().tenant
+    catalog = spark.createDataFrame([(f"{tenant}/a.sql", "SELECT 1 AS one")], "key string, sql_text string")
+    # A name too long for a folder can't be written.
+    names = ["s.csv", "x" * 300, "t.csv", "x" * 300]
+    log = spark.createDataFrame([_inv(i, f'{{"tenant": "{tenant}", "csv_file_name": "{name}"}}') for i, name in enumerate(names)], INVOCATION_SCHEMA)
+    done = scripted_export_job(spark, log, catalog, tables, str(tmp_path / "exports"), str(tmp_path / "log")).collect()
+    assert {r.invocation_id: (r.status_code, r.dest, r.error is None) for r in done} == {
+        0: (200, f"{tenant}/s.csv", True), 1: (500, None, False), 2: (200, f"{tenant}/t.csv", True), 3: (500, None, False)}

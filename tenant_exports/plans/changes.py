@@ -104,7 +104,7 @@ def payroll_change_file(spark: SparkSession, tables: Mapping[str, DataFrame], sn
                         file_name: str = SCHEDULED_FILE_NAME) -> DataFrame:
     """Write the changed payroll lines of each tenant to ``<change_root>/<tenant>/<file_name>`` and return them all.
 
-    Tenants without changes get no file.
+    Tenants without changes get no file.  Use a new folder for each run, so that no earlier change is imported twice.
     """
     changes = stage_by_tenant(payroll_line_changes(tables, snapshot), run_folder(spark, "payroll-changes"))
     _, changed = publishable_tenants({"candidate": changes})

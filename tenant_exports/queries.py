@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenant_exports.plans import (alarms, changes, concurrency, incidents, jobs, masking, notifications, payroll, quality, recovery, recruitment,
+from tenant_exports.plans import (alarms, changes, concurrency, duplicates, incidents, jobs, masking, notifications, payroll, quality, recovery, recruitment,
                                   requests, scripts, status)
 from tenant_exports.session import run_folder, work_dir
 from tenant_exports.streaming import arrivals, schedule
@@ -164,6 +164,11 @@ def candidate_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFra
     return quality.candidate_identity_clusters(_tables(spark, tables_dir)["candidate"])
 
 
+def probable_duplicate_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return duplicates.probable_duplicate_candidates(t["candidate"], t["common_location"])
+
+
 def consultant_initial_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.consultant_initial_collisions(_tables(spark, tables_dir)["user_account"])
 
@@ -278,15 +283,18 @@ def publish_all_tenant_exports(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def changed_tenant_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One change-detection cycle against the fingerprints of the last publish from ``tables_dir``."""
-    return changes.changed_tenant_exports(spark, _tables(spark, tables_dir), export_root(spark, tables_dir),
+    """One change-detection cycle against the fingerprints of the last one from ``tables_dir``.
+
+    Its exports, ``<exports>/on_change``, are written by no other job, so the fingerprints always tell what they hold.
+    """
+    return changes.changed_tenant_exports(spark, _tables(spark, tables_dir), f"{export_root(spark, tables_dir)}/on_change",
                                           f"{work_dir(spark)}/fingerprints/{_source_key(tables_dir)}")
 
 
 def payroll_change_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines added or removed since the export of ``candidate_snapshot``, also written per tenant under ``<work>/changes``."""
+    """Lines added or removed since the export of ``candidate_snapshot``, also written per tenant to a new folder under ``<work>/changes``."""
     return changes.payroll_change_file(spark, _tables(spark, tables_dir), read_table(spark, tables_dir, "candidate_snapshot"),
-                                       f"{work_dir(spark)}/changes/{_source_key(tables_dir)}")
+                                       run_folder(spark, "changes"))
 
 
 def masked_test_store(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,8 +13,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenant_exports.plans import (alarms, changes, concurrency, duplicates, incidents, jobs, masking, notifications, payroll, quality, recovery, recruitment,
-                                  requests, scripts, status)
+from tenant_exports.plans import (alarms, changes, concurrency, duplicates, failure_rates, incidents, jobs, masking, notifications, payroll,
+                                  quality, recovery, recruitment, requests, scripts, status)
 from tenant_exports.session import run_folder, work_dir
 from tenant_exports.streaming import arrivals, schedule
 from tenant_exports.streaming import jobs as streams
@@ -258,6 +258,10 @@ def concurrent_runs_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
     return concurrency.concurrent_runs_peak(invocation_log(spark, tables_dir))
 
 
+def failure_rate_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return failure_rates.failure_rate_changes(invocation_log(spark, tables_dir))
+
+
 def export_incident_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incidents.export_incident_report(invocation_log(spark, tables_dir))
 

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenant_exports.functions.timeutil import utc_date
 from tenant_exports.sources.invocations import dedupe_invocations
 
+# Tasks get the functions below themselves, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Days that a rate must last to count as one of its own; shorter outages are alarms, not changes.
 LEAST_DAYS = 5
 # Evidence for a change: the log-likelihood it must gain, per logarithm of the number of days.

@@ -136,13 +136,13 @@ def repeated_windows(docs: DataFrame, kind: Repeats) -> DataFrame:
     settled = stored(_settle(texts.mapInArrow(_run_finder(kind, first), RUNS), kind.within_document), "repeats")
     levels = [settled]
     for anchor in longer:
-        again = levels[-1].where("open").groupBy("doc", "text_key").agg(F.collect_list(F.struct("first", "n_windows")).alias("again"))
+        again = levels[-1].where("open").groupBy("doc", "text_key").agg(F.collect_set(F.struct("first", "n_windows")).alias("again"))
         runs = texts.join(again, ["doc", "text_key"]).mapInArrow(_run_finder(kind, anchor), RUNS)
         levels.append(stored(_settle(runs, kind.within_document), "repeats"))
     covered = levels[0].where("covered")
     for level in levels[1:]:
         covered = covered.unionByName(level.where("covered"))
-    return covered.groupBy("doc", "text_key").agg(F.collect_list(F.struct("first", "n_windows")).alias("runs"))
+    return covered.groupBy("doc", "text_key").agg(F.collect_set(F.struct("first", "n_windows")).alias("runs"))
 
 
 def covered_tokens(n_tokens: int, runs: list[dict], length: int) -> np.ndarray:

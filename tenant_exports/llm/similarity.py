@@ -1,21 +1,24 @@
 """Group documents whose sets of word shingles are similar (exact Jaccard join).
 
 Signatures follow PartEnum with the feature domain cut as finely as possible,
-one feature per partition: of two sets that share 75% of their union, each has
+one feature per partition, which makes it prefix filtering: of two sets that share 75% of their union, each has
 at least ``ceil(0.75 * size)`` features in common with the other, so any
 ``floor(size / 4) + 1`` partitions taken in one common order hold a shared one.
 Partitions that many documents fill come last in that order, which keeps
 documents apart that only share a well-known passage; the order decides how
 much is compared, never the result.
 
-Documents under one signature are first compared with one of them; what these
-links leave in separate groups is then compared pair by pair, so no link
-between groups is missed and groups of thousands cost no more than their size.
+Documents under one signature are first compared with one of them.  What these
+links leave in separate groups is then compared pair by pair if few documents
+have the signature, and in blocks if many have: then each document is sent once
+for each pair of blocks, not once per candidate, and the pairs are made inside
+the task.  No link between groups is missed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +37,11 @@ SAMPLED_TEXTS = 64
 COMMON_FEATURES = 200_000
 # Comparisons with one text that one task makes.
 GROUP_ROWS = 2000
+# Of signatures that more documents share, the documents are compared in blocks instead of pair by pair.
+PAIRED_DOCUMENTS = 512
+# Shingles in a block of documents that are compared with each other (8 MB), and words of 64 bits in a document's bitmap.
+BLOCK_SHINGLES = 1_000_000
+BITMAP_WORDS = 128
 
 
 def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
@@ -62,6 +70,33 @@ def similar(one: np.ndarray, other: np.ndarray) -> bool:
     return shared > 0 and 100 * shared >= THRESHOLD_PERCENT * (len(both) - shared)
 
 
+def links_among(sets: list[np.ndarray], groups: list[int]) -> list[tuple[int, int]]:
+    """Enough pairs of similar sets to connect all groups that such pairs connect.
+
+    Each set also marks its shingles in a small bitmap.  Bitmaps that differ in
+    n places come from sets that differ in n shingles or more, which settles
+    most pairs; only the others are compared in full.
+    """
+    group, size = np.array(groups), np.array([len(each) for each in sets])
+    bitmaps = np.zeros((len(sets), BITMAP_WORDS * 64), bool)
+    for bitmap, features in zip(bitmaps, sets):
+        bitmap[features % np.uint64(bitmaps.shape[1])] = True
+    bitmaps = np.packbits(bitmaps, axis=1).view(np.uint64)
+    links = []
+    for at in range(1, len(sets)):
+        others = np.flatnonzero((group[:at] != group[at]) & (100 * np.minimum(size[:at], size[at]) >= THRESHOLD_PERCENT * np.maximum(size[:at], size[at])))
+        both, differ = size[others] + size[at], np.bitwise_count(bitmaps[others] ^ bitmaps[at]).sum(axis=1, dtype=np.int64)
+        near = 100 * (both - differ) >= THRESHOLD_PERCENT * (both + differ)
+        others = others[near][np.argsort(differ[near])]
+        while len(others):
+            other, others = others[0], others[1:]
+            if similar(sets[at], sets[other]):
+                links.append((at, int(other)))
+                group[group == group[other]] = group[at]
+                others = others[group[others] != group[at]]
+    return links
+
+
 def _common_features(texts: DataFrame) -> np.ndarray:
     """Features found several times in a sample of the distinct texts."""
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,6 +165,35 @@ def _verified(pairs: DataFrame, texts: DataFrame, origin: DataFrame) -> DataFram
     return grouped.mapInArrow(compared, "head long, node long").distinct()
 
 
+def _verified_blocks(visits: DataFrame, texts: DataFrame, origin: DataFrame) -> DataFrame:
+    """Links (head, node) among the documents that meet in each pair of blocks.
+
+    ``visits`` names the documents of each ``meeting`` and the group each is in already.
+    """
+    rows = visits.join(origin, "text_key").join(texts, ["text_key", "doc"]).select("meeting", "text_key", "group", "text")
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        meeting, keys, groups, sets = None, [], [], []
+
+        def links() -> pa.RecordBatch:
+            found = links_among(sets, groups)
+            return pa.RecordBatch.from_arrays([pa.array([keys[pair[side]] for pair in found], pa.int64()) for side in (0, 1)], ["head", "node"])
+
+        for batch in batches:
+            texts_, meetings, keys_, groups_ = (batch.column(name).to_pylist() for name in ("text", "meeting", "text_key", "group"))
+            for start, end in _chunks(texts_):
+                for at, features in enumerate(shingle_sets(texts_[start:end]), start):
+                    if meetings[at] != meeting:
+                        yield links()
+                        meeting, keys, groups, sets = meetings[at], [], [], []
+                    keys.append(keys_[at])
+                    groups.append(groups_[at])
+                    sets.append(features)
+        yield links()
+
+    return rows.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(compared, "head long, node long").distinct()
+
+
 def connected(links: DataFrame) -> DataFrame:
     """node and group (the smallest node reachable) for every node of ``links`` (head, node).
 
@@ -187,18 +251,37 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         groups = connected(links)
 
     placed = buckets.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node")).select("head", "members", "node", "size", "signatures", "group")
-    split = placed.groupBy("head", "members").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("head", "members")
-    rest = placed.join(split, ["head", "members"])
-    other = rest.select("head", "members", F.col("node").alias("other"), F.col("size").alias("other_size"), F.col("group").alias("other_group"))
-    apart = rest.join(other, ["head", "members"]).where(
+    split = placed.groupBy("head", "members").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("documents")).where(
+        "low != high").select("head", "members", "documents")
+    rest = stored(placed.join(split, ["head", "members"]), "split-buckets")
+    rounds = [links]
+    small = rest.where(F.col("documents") <= PAIRED_DOCUMENTS)
+    other = small.select("head", "members", F.col("node").alias("other"), F.col("size").alias("other_size"), F.col("group").alias("other_group"))
+    apart = small.join(other, ["head", "members"]).where(
         (F.col("node") > F.col("other")) & (F.col("group") != F.col("other_group")) & fits(F.col("size"), F.col("other_size")))
     pairs = apart.groupBy(F.col("other").alias("head"), "node", "size", "other_size").agg(F.sum("signatures").alias("shared"))
     # Features after the signatures can all be shared at best; without enough shared signatures that is still too few.
+    # Pairs that also share a large bucket may be dropped here: they meet in the blocks below.
     behind = F.greatest("size", "other_size") - F.floor(F.greatest("size", "other_size") * (100 - THRESHOLD_PERCENT) / 100) - 1
     enough = (100 + THRESHOLD_PERCENT) * (F.col("shared") + behind) >= THRESHOLD_PERCENT * (F.col("size") + F.col("other_size"))
     missing = stored(pairs.where(enough).select("head", "node").join(heads, ["head", "node"], "left_anti"), "candidates")
     if not missing.isEmpty():
-        groups = connected(links.unionByName(_verified(missing, texts, origin)))
+        rounds.append(_verified(missing, texts, origin))
+
+    large = rest.where(F.col("documents") > PAIRED_DOCUMENTS)
+    if not large.isEmpty():
+        # The documents that large buckets connect are dealt into blocks; each meets the blocks it shares a bucket with.
+        clusters = connected(large.select("head", "node")).withColumnRenamed("group", "cluster")
+        members = large.select("node", "size").distinct().join(clusters, "node")
+        parts = members.groupBy("cluster").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("parts"))
+        blocks = stored(members.join(parts, "cluster").select("node", F.xxhash64("cluster", F.pmod("node", "parts")).alias("block")), "blocks")
+        dealt = large.join(blocks, "node").select("head", "members", "node", "group", "block")
+        near = dealt.select("head", "members", F.col("block").alias("other_block")).distinct()
+        meeting = F.xxhash64(F.least("block", "other_block"), F.greatest("block", "other_block"))
+        visits = dealt.join(near, ["head", "members"]).select(meeting.alias("meeting"), F.col("node").alias("text_key"), "group").distinct()
+        rounds.append(_verified_blocks(stored(visits, "meetings"), texts, origin))
+    if len(rounds) > 1:
+        groups = connected(reduce(DataFrame.unionByName, rounds))
 
     grouped = sets.select("doc", "text_key", "n_shingles").join(groups.withColumnRenamed("node", "text_key"), "text_key", "left").withColumn(
         "group", F.when(F.col("n_shingles") > 0, F.coalesce("group", "text_key")))

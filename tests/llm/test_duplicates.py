@@ -3,7 +3,11 @@
 import random
 import re
 
+import pytest
+
+from tenant_exports.llm import similarity
 from tenant_exports.llm.passage_dedup import remove_repeated_passages
+from tenant_exports.llm.repeats import Repeats, repeated_windows
 from tenant_exports.llm.similarity import one_per_group, similar_groups
 from tenant_exports.llm.suffix_dedup import remove_repeated_strings
 
@@ -86,6 +90,29 @@ def test_similar_groups(make_docs):
     assert kept.count() == len({g for g, s in zip(group, sets) if s}) + sum(not s for s in sets)
 
 
+@pytest.mark.parametrize("block, paired", [(1_000_000, 32), (200, 8), (200, 1000)])
+def test_links_inside_a_large_group_of_near_copies(make_docs, monkeypatch, block, paired):
+    # Copies with more and more changed words: many are similar to a few others only.
+    pick = random.Random(9)
+    base = [f"w{n}" for n in range(60)]
+    texts = []
+    for at in range(160):
+        copy = list(base if at < 100 else texts[pick.randrange(100)].split())
+        for _ in range(pick.randint(0, 4)):
+            copy[pick.randrange(len(copy))] = f"x{pick.randrange(40)}"
+        texts.append(" ".join(copy))
+    monkeypatch.setattr(similarity, "BLOCK_SHINGLES", block)
+    monkeypatch.setattr(similarity, "PAIRED_DOCUMENTS", paired)
+    sets, group = [shingles(text) for text in texts], list(range(len(texts)))
+    for a, one in enumerate(sets):
+        for b, other in enumerate(sets[:a]):
+            if group[a] != group[b] and 100 * len(one & other) >= 75 * len(one | other):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    found = similar_groups(make_docs(*texts)).select("doc_id", "component_id").collect()
+    assert sorted(map(tuple, found)) == list(enumerate(group)) and 1 < len(set(group)) < 160
+
+
 def test_unlike_texts_with_null_or_equal_ids_stay(make_docs):
     texts = ["red boats sail past the old harbour wall", "nobody counts the lamps on this street", "seven cooks share one small kitchen", "rain fell on the tin roof all night"]
     rows = list(zip([None, None, 5, 5], texts))
@@ -96,3 +123,13 @@ def test_unlike_texts_with_null_or_equal_ids_stay(make_docs):
 def test_empty_table(make_docs):
     docs = make_docs()
     assert similar_groups(docs).isEmpty() and remove_repeated_passages(docs).isEmpty() and remove_repeated_strings(docs).isEmpty()
+
+
+def test_equal_rows_do_not_multiply_their_repeats(make_docs):
+    passage = " ".join(f"word{n}" for n in range(80))
+    docs = make_docs((1, passage), *[(None, passage)] * 400)
+    cut = remove_repeated_passages(docs)
+    assert sorted((r.doc_id or 0, r.n_removed) for r in cut.select("row.doc_id", "n_removed").collect()) == [(0, 80)] * 400 + [(1, 0)]
+    kind = Repeats(words=True, length=50, anchors=(10, 50), within_document=False)
+    runs = repeated_windows(docs, kind).select("runs").collect()
+    assert runs and all(len(row.runs) <= 31 for row in runs)

@@ -75,7 +75,8 @@ def alarm_recoveries(windows: DataFrame) -> DataFrame:
     without a breach; minutes without invocations have no window and end
     nothing.  An alarm that is still open gives no row.
     """
-    onwards = Window.partitionBy("function").orderBy("window_start").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # Latest first: Spark extends a frame from its start row by row, but works out one open at its end anew for each row.
+    onwards = Window.partitionBy("function").orderBy(F.desc("window_start")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ends = F.min(F.when(~F.col("breach"), F.col("window_start"))).over(onwards)
     return (windows.withColumn("recovered_at", ends).where("breach AND recovered_at IS NOT NULL")
             .groupBy("function", "recovered_at")

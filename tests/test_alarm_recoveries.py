@@ -24,6 +24,13 @@ def test_alarms_end_with_the_next_healthy_window(spark):
     assert found == [("f", after(minutes=1), after(minutes=10), 2, 3), ("f", after(minutes=13), after(minutes=14), 1, 1)]
 
 
+def test_no_row_is_compared_with_all_later_ones(spark):
+    """Spark works out a frame that is open at its end anew for each row, which takes hours on a long log."""
+    log = log_of(spark, ("csv_export", 0, 1, "x"), ("csv_export", 60, 1, None))
+    for report in (alarm_recoveries(error_alarm_windows(log)),):
+        assert "unboundedfollowing" not in report._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
 def test_peak_of_overlapping_runs(spark):
     hour = 3600
     log = log_of(spark, ("f", 0, 1000, None), ("f", 1, 1000, "failed"), ("f", 1.5, 0, None), ("f", 1.5, 100, None), ("f", 1.7, 100, None),

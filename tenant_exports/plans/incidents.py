@@ -36,7 +36,8 @@ def export_incident_report(log: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("failed_requests"), F.count_if(F.col("saved").isNull()).alias("lost_requests")))
     timeline = hits.withColumn("minute", F.col("episode_end")).unionByName(
         successes.groupBy("tenant", "minute").agg(F.min("started_at").alias("success_at")), allowMissingColumns=True)
-    onwards = Window.partitionBy("tenant").orderBy("minute").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    # Latest first: Spark extends a frame from its start row by row, but works out one open at its end anew for each row.
+    onwards = Window.partitionBy("tenant").orderBy(F.desc("minute")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     return (timeline.withColumn("next_success_at", F.min("success_at").over(onwards))
             .where("episode_start IS NOT NULL")
             .select("episode_start", "episode_end", "tenant", "failed_requests", "lost_requests", "next_success_at"))

@@ -4,6 +4,7 @@ import datetime as dt
 
 from tenant_exports.plans.alarms import alarm_recoveries, error_alarm_windows
 from tenant_exports.plans.concurrency import concurrent_runs_peak
+from tenant_exports.plans.incidents import export_incident_report
 from tenant_exports.sources.invocations import INVOCATION_SCHEMA
 
 START = dt.datetime(2026, 10, 1, 23, 50, tzinfo=dt.timezone.utc)
@@ -27,7 +28,7 @@ def test_alarms_end_with_the_next_healthy_window(spark):
 def test_no_row_is_compared_with_all_later_ones(spark):
     """Spark works out a frame that is open at its end anew for each row, which takes hours on a long log."""
     log = log_of(spark, ("csv_export", 0, 1, "x"), ("csv_export", 60, 1, None))
-    for report in (alarm_recoveries(error_alarm_windows(log)),):
+    for report in alarm_recoveries(error_alarm_windows(log)), export_incident_report(log):
         assert "unboundedfollowing" not in report._jdf.queryExecution().optimizedPlan().toString().lower()
 
 

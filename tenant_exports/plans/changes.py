@@ -1,7 +1,7 @@
 """Republish only the tenant exports whose rows changed since the last publish.
 
 Each tenant's export is summarised by an order-independent fingerprint: the
-row count and the sum of a 64-bit hash of every row's CSV line (as an exact decimal, so
+row count and the sum of a 64-bit hash of every row's values (as an exact decimal, so
 repeated identical rows still count).  The fingerprint is a distributed
 aggregate with map-side combining; comparing it with the one stored at the
 last publish needs no access to the previous files.
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tenant_exports.operators.csv import layout_csv_line
-from tenant_exports.operators.layout import PAYROLL_LAYOUT
+from tenant_exports.operators.layout import PAYROLL_LAYOUT, source_columns
 from tenant_exports.operators.publish import publish_each, raise_failures, stage_by_tenant
 from tenant_exports.plans.jobs import SCHEDULED_FILE_NAME, _as_export, publishable_tenants, stage_payroll
 from tenant_exports.functions.text import fill_template
@@ -32,10 +32,14 @@ FINGERPRINT_SCHEMA = T.StructType([
 
 
 def export_fingerprints(staged: DataFrame, tenants: DataFrame) -> DataFrame:
-    """Row count and hash sum of each tenant's export (0 and 0 when it has no rows)."""
+    """Row count and hash sum of each tenant's export (0 and 0 when it has no rows).
+
+    A missing and an empty value look the same in the export, so they hash alike.
+    """
+    values = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in source_columns(PAYROLL_LAYOUT)]
     sums = staged.groupBy("tenant").agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.sum(F.xxhash64(layout_csv_line(staged, PAYROLL_LAYOUT)).cast(T.DecimalType(38, 0))).alias("row_hash_sum"))
+        F.sum(F.xxhash64(*values).cast(T.DecimalType(38, 0))).alias("row_hash_sum"))
     return (tenants.join(sums, ["tenant"], "left")
             .select("tenant", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
                     F.coalesce("row_hash_sum", F.lit(0).cast(T.DecimalType(38, 0))).alias("row_hash_sum")))

@@ -43,31 +43,37 @@ def comparable_people(candidate: DataFrame, common_location: DataFrame) -> DataF
         F.right(phone_key(F.col("phone2")), F.lit(9)).alias("phone"), email_key(F.col("email")).alias("email"), "post_code")
 
 
-def _neighbours(people: DataFrame, key: Column) -> DataFrame:
-    """tenant and the ids (low, high) of records that stand close together when sorted by ``key``."""
-    keyed = people.select("tenant", "id", key.alias("key")).where("key IS NOT NULL")
-    # Neighbours nearly always share the first characters, which keep a large tenant from being sorted in one task.
-    following = Window.partitionBy("tenant", F.left("key", F.lit(2))).orderBy("key", "id").rowsBetween(1, NEIGHBOURS)
-    pairs = keyed.withColumn("others", F.collect_list("id").over(following)).select("tenant", "id", F.explode("others").alias("other"))
-    return pairs.select("tenant", F.least("id", "other").alias("low"), F.greatest("id", "other").alias("high"))
-
-
-def _agreement(name: str) -> Column:
-    one, other = F.col(f"one.{name}"), F.col(f"other.{name}")
+def _agreement(one: Column, other: Column, name: str) -> Column:
+    one, other = one[name], other[name]
     return (F.when(one.isNull() | other.isNull(), MISSING).when(one == other, EQUAL)
             .when(F.levenshtein(one, other, NEAR_EDITS[name]) >= 0, NEAR).otherwise(DIFFERENT))
 
 
-def _compared(pairs: DataFrame, people: DataFrame) -> DataFrame:
-    """The pairs with one agreement level per field."""
-    record = lambda side, name: people.select("tenant", F.col("id").alias(side), F.struct(*FIELDS).alias(name))
-    return pairs.join(record("low", "one"), ["tenant", "low"]).join(record("high", "other"), ["tenant", "high"]).select(
-        "tenant", "low", "high", *(_agreement(name).alias(name) for name in FIELDS))
+def _level(name: str) -> Column:
+    """The agreement level of one field in ``levels``, which holds two bits per field."""
+    return F.shiftright("levels", 2 * FIELDS.index(name)).bitwiseAND(3)
+
+
+def _neighbours(people: DataFrame, key: Column) -> DataFrame:
+    """Records that stand close together when sorted by ``key``: tenant, low and high id, levels and copies.
+
+    The sorted records carry their fields and are compared where they meet, so no pair has to fetch them later.
+    """
+    # Neighbours nearly always share the first characters, which keep a large tenant from being sorted in one task.
+    start = F.left(key, F.lit(2))
+    following = Window.partitionBy("tenant", start).orderBy(key, "id").rowsBetween(1, NEIGHBOURS)
+    record = F.struct("id", "copies", *FIELDS)
+    pairs = people.where(key.isNotNull()).repartition("tenant", start).select(
+        "tenant", record.alias("one"), F.collect_list(record).over(following).alias("others")).select("tenant", "one", F.explode("others").alias("other"))
+    one, other = F.col("one"), F.col("other")
+    levels = sum((_agreement(one, other, name) * 4**at for at, name in enumerate(FIELDS)), F.lit(0))
+    return pairs.select("tenant", F.least(one["id"], other["id"]).alias("low"), F.greatest(one["id"], other["id"]).alias("high"),
+                        levels.alias("levels"), (one["copies"] * other["copies"]).alias("copies"))
 
 
 def _patterns(compared: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The combinations of levels (at most 4 to the power of the fields) and how many pairs show each."""
-    rows = compared.groupBy(*FIELDS).count().collect()
+    rows = compared.groupBy("levels").agg(F.sum("copies").alias("pairs")).select(*map(_level, FIELDS), "pairs").collect()
     table = np.array([tuple(row) for row in rows], np.int64).reshape(len(rows), len(FIELDS) + 1)
     return table[:, :-1], table[:, -1].astype(float)
 
@@ -104,23 +110,27 @@ def probable_duplicate_candidates(candidate: DataFrame, common_location: DataFra
     """
     spark = candidate.sparkSession
     path = run_folder(spark, "duplicate-search")
-    comparable_people(candidate, common_location).write.parquet(f"{path}/people")
+    comparable_people(candidate, common_location).where("tenant IS NOT NULL AND id IS NOT NULL").write.parquet(f"{path}/people")
     people = spark.read.parquet(f"{path}/people")
+    # A record stored more than once counts, and is reported, once per copy.
+    people.groupBy("tenant", "id").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1").write.parquet(f"{path}/repeated")
+    people = people.join(spark.read.parquet(f"{path}/repeated"), ["tenant", "id"], "left").fillna(1, "copies")
     name = lambda *columns: F.concat(*columns)
     keys = [F.col("email"), F.col("phone"), F.reverse("phone"), name("last_name", "first_name"), name("first_name", "last_name"),
             name("date_of_birth", "last_name"), name(F.soundex("last_name"), "date_of_birth"), name("post_code", "first_name")]
     close = _neighbours(people, keys[0])
     for key in keys[1:]:
         close = close.unionByName(_neighbours(people, key))
-    _compared(close.distinct(), people).write.parquet(f"{path}/pairs")
+    # Sorted ids take about half the space.
+    close.distinct().sortWithinPartitions("tenant", "low", "high").write.option("compression", "zstd").parquet(f"{path}/pairs")
     compared = spark.read.parquet(f"{path}/pairs")
     by_chance = _neighbours(people, F.sha2(F.col("id").cast("string"), 256))
-    weights, start = learn_weights(_compared(by_chance, people), compared)
+    weights, start = learn_weights(by_chance, compared)
 
     score = F.lit(start)
     for field, levels in zip(FIELDS, weights.tolist()):
-        score = score + F.get(F.array(*map(F.lit, levels)), F.col(field))
-    agreeing = F.array_compact(F.array(*(F.when(F.col(field) <= NEAR, F.lit(field)) for field in FIELDS)))
-    return compared.select("tenant", F.col("low").alias("candidate_id"), F.col("high").alias("duplicate_id"),
-                           (1 / (1 + F.pow(F.lit(2.0), -score))).alias("probability"), agreeing.alias("agreeing")).where(
-                               F.col("probability") >= least_probability)
+        score = score + F.get(F.array(*map(F.lit, levels)), _level(field))
+    agreeing = F.array_compact(F.array(*(F.when(_level(field) <= NEAR, F.lit(field)) for field in FIELDS)))
+    found = compared.withColumn("probability", 1 / (1 + F.pow(F.lit(2.0), -score))).where(F.col("probability") >= least_probability)
+    return found.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
+        "tenant", F.col("low").alias("candidate_id"), F.col("high").alias("duplicate_id"), "probability", agreeing.alias("agreeing"))

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tenant_exports.plans.duplicates import probable_duplicate_candidates
+from tenant_exports.plans.duplicates import EQUAL, FIELDS, MISSING, NEAR, _level, _neighbours, probable_duplicate_candidates
 from tenant_exports.sources.tables import Tables
 from tests.oracle import data_root
 from tests.recruitment import two_tenants
@@ -40,3 +40,15 @@ def test_no_duplicates_among_different_people(spark):
     tables = two_tenants(spark)
     assert probable_duplicate_candidates(tables["candidate"], tables["common_location"]).isEmpty()
     assert probable_duplicate_candidates(tables["candidate"].limit(0), tables["common_location"]).isEmpty()
+
+
+def test_records_are_compared_where_they_are_sorted(spark):
+    """Pairs far outnumber records, so fetching both records of each pair would move most of the data."""
+    people = spark.createDataFrame([("t", 2, 1, "ann", "lee", "a@x.example"), ("t", 1, 2, "anne", "lee", "a@x.example"), ("u", 3, 1, "ann", "lee", "a@x.example")],
+                                   "tenant string, id long, copies long, first_name string, last_name string, email string")
+    people = people.withColumns({name: F.lit(None).cast("string") for name in FIELDS if name not in people.columns})
+    pairs = _neighbours(people, F.col("email"))
+    assert "join" not in pairs._jdf.queryExecution().optimizedPlan().toString().lower()
+    (pair,) = pairs.select("tenant", "low", "high", "copies", *(_level(name).alias(name) for name in FIELDS)).collect()
+    assert pair.asDict() == {"tenant": "t", "low": 1, "high": 2, "copies": 2, "first_name": NEAR, "last_name": EQUAL, "email": EQUAL,
+                             "date_of_birth": MISSING, "phone": MISSING, "post_code": MISSING}

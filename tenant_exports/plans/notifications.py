@@ -1,7 +1,8 @@
 """Object-created events and alarm envelopes turned into chat outbox rows.
 
 A notifier reads one event per invocation; here every record of every event
-becomes a row, with its position (position 0 is the first record).
+becomes a row, with its position (position 0 is the first record).  Pass
+``repeated=False`` for a log that holds each invocation once.
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ FILE_ARRIVAL_TEMPLATE = ":white_check_mark: Object key {key} has been uploaded t
 ALARM_TEMPLATE = ":boom:ALERT:boom:\n export data got error: {message} \n Check cloudwatch for the log"
 
 
-def object_records(log: DataFrame) -> DataFrame:
+def object_records(log: DataFrame, repeated: bool = True) -> DataFrame:
     """Records of object-created events with the invocation's start time."""
-    events = invocations_of(log, FILE_NOTIFY).select(
+    events = invocations_of(log, FILE_NOTIFY, repeated).select(
         "invocation_id", "started_at", F.posexplode(records(F.col("payload"))).alias("pos", "rec"))
     return events.select(
         "invocation_id", "pos", "started_at",
@@ -30,9 +31,9 @@ def object_records(log: DataFrame) -> DataFrame:
         member(F.col("rec"), "$.s3.object.size", "bigint").alias("size"))
 
 
-def parse_object_events(log: DataFrame) -> DataFrame:
+def parse_object_events(log: DataFrame, repeated: bool = True) -> DataFrame:
     """One row per record of each object-created event: bucket, raw key, size."""
-    return object_records(log).select("invocation_id", "pos", "event_name", "bucket", "raw_key", "size")
+    return object_records(log, repeated).select("invocation_id", "pos", "event_name", "bucket", "raw_key", "size")
 
 
 def decode_object_keys(log: DataFrame) -> DataFrame:
@@ -41,26 +42,26 @@ def decode_object_keys(log: DataFrame) -> DataFrame:
     return keys.select("raw_key", form_url_decode(F.col("raw_key")).alias("object_key"))
 
 
-def file_arrival_notifications(log: DataFrame) -> DataFrame:
+def file_arrival_notifications(log: DataFrame, repeated: bool = True) -> DataFrame:
     """Outbox rows for created objects: decoded key, bucket and message text."""
-    ev = parse_object_events(log)
+    ev = parse_object_events(log, repeated)
     key = form_url_decode(F.col("raw_key"))
     return ev.select("invocation_id", "pos", "bucket", key.alias("object_key"),
                      fill_template(FILE_ARRIVAL_TEMPLATE, key=key, bucket=F.col("bucket")).alias("text"))
 
 
-def parse_alarm_messages(log: DataFrame) -> DataFrame:
+def parse_alarm_messages(log: DataFrame, repeated: bool = True) -> DataFrame:
     """The alarm text of each envelope, and alarm name and state when it is JSON."""
-    msgs = invocations_of(log, ERROR_ALARM).select("invocation_id", alarm_message(F.col("payload")).alias("message"))
+    msgs = invocations_of(log, ERROR_ALARM, repeated).select("invocation_id", alarm_message(F.col("payload")).alias("message"))
     inner = json_object(F.col("message"))
     return msgs.select("invocation_id", "message",
                        member(inner, "$.AlarmName").alias("alarm_name"),
                        member(inner, "$.NewStateValue").alias("new_state"))
 
 
-def alarm_notifications(log: DataFrame) -> DataFrame:
+def alarm_notifications(log: DataFrame, repeated: bool = True) -> DataFrame:
     """The chat alert text of each alarm envelope."""
-    return parse_alarm_messages(log).select(
+    return parse_alarm_messages(log, repeated).select(
         "invocation_id", "message", fill_template(ALARM_TEMPLATE, message=F.col("message")).alias("text"))
 
 
@@ -69,18 +70,18 @@ def outbox_body(text) -> F.Column:
     return F.to_json(F.struct(text.alias("text")))
 
 
-def notification_outbox(log: DataFrame) -> DataFrame:
+def notification_outbox(log: DataFrame, repeated: bool = True) -> DataFrame:
     """File notifications and alarm alerts as one outbox of chat messages."""
-    files = (file_arrival_notifications(log).where(F.col("text").isNotNull())
+    files = (file_arrival_notifications(log, repeated).where(F.col("text").isNotNull())
              .select(F.lit(FILE_NOTIFY).alias("source"), "invocation_id", "pos", "text"))
-    alarms = alarm_notifications(log).select(F.lit(ERROR_ALARM).alias("source"), "invocation_id",
+    alarms = alarm_notifications(log, repeated).select(F.lit(ERROR_ALARM).alias("source"), "invocation_id",
                                              F.lit(0).alias("pos"), "text")
     return files.unionByName(alarms).withColumn("body", outbox_body(F.col("text")))
 
 
-def object_key_registry(log: DataFrame) -> DataFrame:
+def object_key_registry(log: DataFrame, repeated: bool = True) -> DataFrame:
     """Every object reported as created: first and last report time and report count."""
-    ev = object_records(log).select("bucket", form_url_decode(F.col("raw_key")).alias("object_key"),
+    ev = object_records(log, repeated).select("bucket", form_url_decode(F.col("raw_key")).alias("object_key"),
                                           "started_at")
     return (ev.where(F.col("object_key").isNotNull())
             .groupBy("bucket", "object_key")
